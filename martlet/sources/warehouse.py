@@ -112,3 +112,16 @@ def read_warehouse_table(spark: SparkSession, full_name: str) -> DataFrame:
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) -> None:
     """Print the first ``n`` rows (ordered when ``order_by`` is given)."""
     (df.orderBy(*order_by) if order_by else df).show(n, truncate=False)
+
+
+def partition_folder(spark: SparkSession, layer: str, name: str) -> str:
+    """A new folder for a partitioned export of ``layer.name``."""
+    return f"{warehouse_root(spark)}/{layer_name(spark, layer)}.db/{name}/parts_{unique_suffix()}"
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write ``df`` below ``path`` partitioned by ``partition_by``, replacing only
+    the partitions present in ``df`` (dynamic partition overwrite); other
+    partitions are left as they were."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
