@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions import rfm
+from martlet.operators import approx, baskets
 from martlet.operators import customers as cust
 from martlet.operators import marts, quality, sales
 from martlet.operators.fact import customer_orders as raw_customer_orders
@@ -182,3 +183,45 @@ def rfm_segment_migration_job(spark: SparkSession, base_dir: str,
                               to_date: str = "2025-12-31") -> DataFrame:
     snapshots = cust.rfm_monthly_snapshots(clean_fact(spark, base_dir))
     return cust.rfm_segment_migration(snapshots, from_date, to_date)
+
+
+# ---------------------------------------------------------------- baskets and sketches
+
+def _baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.baskets(orders_current(spark, base_dir), order_lines_dedup(spark, base_dir))
+
+
+def product_pair_cooccurrence_job(spark: SparkSession, base_dir: str,
+                                  min_orders: int = 3) -> DataFrame:
+    return baskets.product_pair_cooccurrence(_baskets(spark, base_dir), min_orders)
+
+
+def association_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.association_rules(_baskets(spark, base_dir))
+
+
+def frequent_itemsets_job(spark: SparkSession, base_dir: str,
+                          min_support: float = 0.002) -> DataFrame:
+    return baskets.frequent_itemsets(_baskets(spark, base_dir), min_support)
+
+
+def similar_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    cp = baskets.customer_product_sets(orders_current(spark, base_dir),
+                                       order_lines_dedup(spark, base_dir))
+    return baskets.similar_customers(cp)
+
+
+def approx_daily_distinct_customers_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_customers(orders_current(spark, base_dir))
+
+
+def approx_order_amount_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_order_amount_quantiles(clean_fact(spark, base_dir))
+
+
+def approx_heavy_hitter_products_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(tables.shop_order_lines(spark, base_dir))
+
+
+def sampled_monthly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.sampled_monthly_revenue(clean_fact(spark, base_dir))
