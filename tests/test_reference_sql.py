@@ -1,0 +1,52 @@
+"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from martlet.plans import lineage, models, sales
+from tests.frames import assert_same_rows, pandas_rows, spark_rows
+
+PKG = Path(__file__).resolve().parent.parent / "martlet"
+TABLES = ["shop_customers", "shop_orders", "shop_order_lines", "run_events"]
+
+CASES = {
+    "customer_orders": (models.customer_orders_job, "operators/sql/customer_orders.sql"),
+    "daily_sales_summary": (models.daily_sales_summary_job, "operators/sql/daily_sales_summary.sql"),
+    "customer_rfm_analysis": (models.customer_rfm_analysis_job,
+                              "operators/sql/customer_rfm_analysis.sql"),
+    "customers_current": (sales.customers_current_job, "operators/sql/customers_current.sql"),
+    "orders_current": (sales.orders_current_job, "operators/sql/orders_current.sql"),
+    "order_lines_dedup": (sales.order_lines_dedup_job, "operators/sql/order_lines_dedup.sql"),
+    "product_sales_summary": (sales.product_sales_summary_job,
+                              "operators/sql/product_sales_summary.sql"),
+    "job_runs": (lineage.job_runs_job, "lineage/sql/job_runs.sql"),
+    "table_lineage": (lineage.table_lineage_job, "lineage/sql/table_lineage.sql"),
+    "column_lineage": (lineage.column_lineage_job, "lineage/sql/column_lineage.sql"),
+    "table_lineage_closure": (lineage.table_lineage_closure_job,
+                              "lineage/sql/table_lineage_closure.sql"),
+}
+
+
+def duck(base_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+    return con.execute(sql).df()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    base = os.path.join(data_root, scale)
+    job, sql_file = CASES[name]
+    actual = job(spark, base)
+    expected = duck(base, (PKG / sql_file).read_text())
+    cols = actual.columns
+    assert list(expected.columns) == cols
+    assert_same_rows(spark_rows(actual, cols), pandas_rows(expected, cols))
