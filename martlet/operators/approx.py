@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from martlet.functions.exprs import month_start
 
 
-def approx_daily_distinct_customers(orders_cur: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Orders and HyperLogLog++ distinct customers per order date.
-
-    With a relative standard deviation of 1 % the 5 % tolerance is five
-    standard deviations; each sketch is a few kilobytes however many
-    customers order on a day.
+def approx_daily_distinct_customers(orders_cur: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Orders and sketched distinct customers per order date.
+
+    Uses an Apache DataSketches HLL sketch per date (``hll_sketch_agg``): it
+    keeps exact hash coupons while a day has few customers and switches to
+    HLL registers (relative standard error 1.04 / sqrt(2^lg_k), 0.8 % at the
+    default) for large days.  Each sketch is bounded in size however many
+    customers order on a day, and sketches merge across partitions.
     """
     base = orders_cur.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
     return base.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("approx_customers"),
         F.count(F.lit(1)).alias("orders"))
 
 

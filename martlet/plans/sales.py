@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions import rfm
-from martlet.operators import approx, baskets
+from martlet.operators import approx, baskets, churn
 from martlet.operators import customers as cust
 from martlet.operators import marts, quality, sales
 from martlet.operators.fact import customer_orders as raw_customer_orders
@@ -225,3 +225,9 @@ def approx_heavy_hitter_products_job(spark: SparkSession, base_dir: str) -> Data
 
 def sampled_monthly_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.sampled_monthly_revenue(clean_fact(spark, base_dir))
+
+
+def churn_propensity_job(spark: SparkSession, base_dir: str,
+                         as_of: str = "2025-06-30") -> DataFrame:
+    """Churn probability per active customer with a 30 % hold-out flag."""
+    return churn.churn_propensity(clean_fact(spark, base_dir), as_of)

@@ -1,4 +1,5 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with a SQL statement of its result returns the same rows as DuckDB
+running that SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -42,7 +43,7 @@ def duck(base_dir: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_sql(spark, data_root, name, scale):
     base = os.path.join(data_root, scale)
     job, sql_file = CASES[name]
     actual = job(spark, base)
