@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.functions import rfm
-from martlet.operators import approx, baskets, churn
+from martlet.operators import approx, baskets, churn, predict
 from martlet.operators import customers as cust
 from martlet.operators import marts, quality, sales
 from martlet.operators.fact import customer_orders as raw_customer_orders
@@ -231,3 +231,23 @@ def churn_propensity_job(spark: SparkSession, base_dir: str,
                          as_of: str = "2025-06-30") -> DataFrame:
     """Churn probability per active customer with a 30 % hold-out flag."""
     return churn.churn_propensity(clean_fact(spark, base_dir), as_of)
+
+
+def customer_behaviour_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return predict.customer_behaviour_clusters(clean_fact(spark, base_dir))
+
+
+def product_recommendations_job(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    cur, lines = orders_current(spark, base_dir), order_lines_dedup(spark, base_dir)
+    owned = baskets.customer_product_sets(cur, lines, min_products=1)
+    return predict.product_recommendations(baskets.baskets(cur, lines), owned, k)
+
+
+def customer_lifetime_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return predict.customer_lifetime_value(clean_fact(spark, base_dir))
+
+
+def daily_demand_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = marts.completed_lines(orders_current(spark, base_dir),
+                                  order_lines_dedup(spark, base_dir))
+    return predict.daily_demand_forecast(lines)
