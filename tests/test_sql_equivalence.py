@@ -25,7 +25,15 @@ CASES = {
     "order_lines_dedup": (sales.order_lines_dedup_job, "operators/sql/order_lines_dedup.sql"),
     "product_sales_summary": (sales.product_sales_summary_job,
                               "operators/sql/product_sales_summary.sql"),
+    "customer_orders_clean": (sales.customer_orders_clean_job,
+                              "operators/sql/customer_orders_clean.sql"),
+    "orphan_order_lines": (sales.orphan_order_lines_job, "operators/sql/orphan_order_lines.sql"),
+    "orders_without_lines": (sales.orders_without_lines_job,
+                             "operators/sql/orders_without_lines.sql"),
+    "orders_unknown_customer": (sales.orders_unknown_customer_job,
+                                "operators/sql/orders_unknown_customer.sql"),
     "job_runs": (lineage.job_runs_job, "lineage/sql/job_runs.sql"),
+    "job_summary": (lineage.job_summary_job, "lineage/sql/job_summary.sql"),
     "table_lineage": (lineage.table_lineage_job, "lineage/sql/table_lineage.sql"),
     "column_lineage": (lineage.column_lineage_job, "lineage/sql/column_lineage.sql"),
     "table_lineage_closure": (lineage.table_lineage_closure_job,
