@@ -157,7 +157,7 @@ def duplicate_classes(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
     others; ``class_id`` is its least id, and ``is_kept`` marks one row of it.
     In each band's bucket, texts are compared with three leaders, not with each
     other, so that work stays in proportion to the copies; every band gives
-    another bucket.  Null texts, and texts without words, resemble nothing and
+    another bucket.  Texts already joined through others aren't compared again.  Null texts, and texts without words, resemble nothing and
     keep classes of their own.  Other columns aren't read.
     """
     spark = docs.sparkSession
@@ -188,7 +188,16 @@ def _links(signed: DataFrame, threshold: float) -> DataFrame:
     asked = pairs.select(F.explode(F.array("src", "dst")).alias("words")).distinct()
     one_of = signed.select("words", "row").join(asked, "words").groupBy("words").agg(F.min("row").alias("row"))
     texts = signed.select("row", "shingles").join(one_of, "row").select("words", "shingles").checkpoint()
+    # First each text with its least candidate; then pairs that don't share one already.
+    nearest = _similar(pairs.groupBy("dst").agg(F.min("src").alias("src")), texts, threshold).checkpoint()
+    joined = lambda side: nearest.select(F.col("dst").alias(side), F.col("src").alias(f"{side}_with"))
+    apart = (pairs.join(joined("src"), "src", "left").join(joined("dst"), "dst", "left")
+             .where(F.coalesce("src_with", "src") != F.coalesce("dst_with", "dst")))
+    return nearest.unionByName(_similar(apart, texts, threshold))
 
+
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (src, dst) whose shingles in ``texts`` are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = (([np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(i)]) for i in (2, 3))
