@@ -52,10 +52,12 @@ def _gram_counts(text: str) -> np.ndarray:
 
 def codewords(languages: int) -> np.ndarray:
     """-1 or 1, languages x bits: every way to split up to 6 languages, else 15 log2(n) random ones."""
+    if languages < 2:  # nothing to tell apart
+        return np.ones((languages, 0))
     if languages <= 6:
         splits = [[1] + [1 if bits >> i & 1 else -1 for i in range(languages - 1)]
-                  for bits in range(2 ** max(languages - 1, 0) - 1)]
-        return np.array(splits, float).reshape(-1, languages).T
+                  for bits in range(2 ** (languages - 1) - 1)]
+        return np.array(splits, float).T
     bits = int(15 * np.log2(languages))
     draws = np.random.default_rng(languages).random((bits, languages)).argsort(axis=1)
     return np.where(draws < languages // 2, 1.0, -1.0).T
