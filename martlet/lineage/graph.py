@@ -10,6 +10,9 @@ shortest depth; the loop ends when a round adds nothing, so cycles terminate.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from martlet.functions.exprs import seconds_between
 from martlet.session import checkpoint_root
 
 JOB = ["job_namespace", "job_name"]
+#: Rounds of a traversal that are kept as separate results before they are merged.
+_PARTS = 16
 
 
 def _node(ns: str, name: str) -> F.Column:
@@ -71,13 +76,13 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
-def bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Shortest depths from each origin's seed nodes.
 
     ``edges``: (src, dst); ``seeds``: (origin, node) at depth 0.  Returns
     (origin, node, depth) for every node reachable from an origin's seeds,
-    seeds included at depth 0.  Raises if ``max_rounds`` is exceeded rather
-    than returning a truncated result.
+    seeds included at depth 0.  Rounds go on until one reaches nothing new, so
+    there is no depth limit.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -85,25 +90,21 @@ def bfs(edges: DataFrame, seeds: DataFrame, max_rounds: int = 10_000) -> DataFra
     frontier = seeds.select("origin", "node").distinct() \
         .withColumn("depth", F.lit(0)).checkpoint(eager=True)
     reached = [frontier]
-    visited = frontier.select("origin", "node")
     depth = 0
     while True:
         depth += 1
-        if depth > max_rounds:
-            raise RuntimeError(f"traversal did not finish within {max_rounds} rounds")
         step = (frontier.join(edges, frontier["node"] == edges["src"])
                 .select("origin", F.col("dst").alias("node")).distinct())
+        visited = reduce(DataFrame.unionByName, (r.select("origin", "node") for r in reached))
         new = step.join(visited, ["origin", "node"], "left_anti") \
             .withColumn("depth", F.lit(depth)).checkpoint(eager=True)
         if new.isEmpty():
             break
-        reached.append(new)
-        visited = visited.unionByName(new.select("origin", "node")).checkpoint(eager=True)
         frontier = new
-    out = reached[0]
-    for part in reached[1:]:
-        out = out.unionByName(part)
-    return out
+        reached.append(new)
+        if len(reached) == _PARTS:  # one part again, so that plans stay short
+            reached = [reduce(DataFrame.unionByName, reached).checkpoint(eager=True)]
+    return reduce(DataFrame.unionByName, reached)
 
 
 def closure(edges: DataFrame, direction: str = "downstream") -> DataFrame:
@@ -177,30 +178,30 @@ def lineage_cycles(events: DataFrame) -> DataFrame:
                          F.col("g.name").alias("group_name"), "group_size")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) with label the least node of its undirected component.
 
-    Min-label propagation: each round every node takes the least label among
-    itself and its neighbours (an aggregation that combines on the map side,
-    so high-degree nodes are cheap); it stops when no label changes.
+    Each round every node takes the least label among itself and its neighbours
+    (an aggregation that combines on the map side, so high-degree nodes are
+    cheap), and then that label's own label; so labels travel ever farther, and
+    long chains take few rounds.  It stops when no label changes.
     """
     checkpoint_root(edges.sparkSession)
-    und = edges.select("src", "dst").unionByName(reverse(edges)) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    nodes = edges.select(F.col("src").alias("node")) \
-        .unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    und = edges.select("src", "dst").unionByName(reverse(edges)).distinct().checkpoint(eager=True)
+    labels = und.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct() \
+        .checkpoint(eager=True)
+    while True:
         offered = und.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")) \
+            .select(F.col("dst").alias("node"), "label", F.lit(None).cast("boolean").alias("own"))
+        least = labels.withColumn("own", F.lit(True)).unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old"))
+        least = least.checkpoint(eager=True)
+        jump = least.select(F.col("node").alias("label"), F.col("label").alias("farther"))
+        new = least.join(jump, "label").select("node", F.col("farther").alias("label"), "old") \
             .checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("old")).isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge within {max_rounds} rounds")
 
 
 def lineage_components(events: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def job_dependencies(events: DataFrame) -> DataFrame:
     return deps.select("job", "upstream").distinct()
 
 
-def job_schedule_levels(events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def job_schedule_levels(events: DataFrame) -> DataFrame:
     """Dependency level per job; null on or downstream of a dependency cycle.
 
     Level k is assigned in round k to jobs whose every upstream job already
@@ -248,7 +249,7 @@ def job_schedule_levels(events: DataFrame, max_rounds: int = 10_000) -> DataFram
     level = jobs.join(n_up, "job", "left_anti").withColumn("level", F.lit(0)) \
         .checkpoint(eager=True)
     assigned = level
-    for k in range(1, max_rounds):
+    for k in count(1):
         ready = (deps.join(assigned.select(F.col("job").alias("upstream"), "level"), "upstream")
                  .groupBy("job").agg(F.count(F.lit(1)).alias("done"), F.max("level").alias("m"))
                  .join(n_up, "job")

@@ -20,8 +20,15 @@ EVENT_TYPES = ("START", "COMPLETE", "FAIL")
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # ISO-8601 date-time with a 'Z' or numeric offset; up to microseconds.
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})$"
-_TIME_PATTERNS = ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XX")
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+_TIME_PATTERNS = tuple(f"yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]{zone}" for zone in ("XXX", "XX", "X"))
+# Types of well-shaped lists, as schema_of_variant writes them; VOID: no elements.
+_DATASETS = (r"^ARRAY<(VOID|OBJECT<fields: ARRAY<(VOID|OBJECT<name: STRING, type: STRING>)>, "
+             r"name: STRING, namespace: STRING>)>$")
+_COLUMN_MAP = (r"^ARRAY<(VOID|OBJECT<dst_column: STRING, dst_dataset: STRING, dst_namespace: STRING, "
+               r"src_column: STRING, src_dataset: STRING, src_namespace: STRING>)>$")
+# A key that follows the payload when it is checked for trailing text.
+_AFTER = "after the payload"
 
 PARSED_COLUMNS = ["run_id", "event_type", "event_time", "job_namespace", "job_name",
                   "inputs", "outputs", "column_map", "row_count"]
@@ -41,13 +48,26 @@ def _instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), F.coalesce(*parsed))
 
 
-def _array(v: Column, path: str, type_name: str) -> tuple[Column, Column]:
-    """(value, ok): absent or JSON null means empty; otherwise it must be an
-    array whose every element casts to the struct type."""
+def _whole(payload: Column) -> Column:
+    """Whether nothing but blanks follows the payload's first JSON value.
+
+    The parser stops after one value.  Inside a larger object, text that follows
+    it breaks the object or hides the next key.
+    """
+    around = F.concat(F.lit('{"payload": '), payload, F.lit(f', "{_AFTER}": 1}}'))
+    return F.coalesce(F.variant_get(F.try_parse_json(around), f"$['{_AFTER}']", "int") == 1, F.lit(False)) \
+        & F.coalesce(F.size(F.json_object_keys(around)) == 2, F.lit(False))
+
+
+def _array(v: Column, path: str, type_name: str, shape: str) -> tuple[Column, Column]:
+    """(value, ok): absent means empty; otherwise it must be an array whose
+    elements all have the fields of ``type_name``, with values of their types."""
     raw = F.variant_get(v, path, "variant")
-    absent = raw.isNull() | F.is_variant_null(raw)
+    absent = raw.isNull()
     cast = F.try_variant_get(v, path, type_name)
-    shaped = cast.isNotNull() & ~F.exists(cast, lambda x: x.isNull())
+    names = [part.split(":")[0] for part in type_name[len("array<struct<"):].split(",")[:2]]
+    shaped = F.schema_of_variant(raw).rlike(shape) & cast.isNotNull() & ~F.exists(
+        cast, lambda x: x.isNull() | x[names[0]].isNull() | x[names[1]].isNull())
     value = F.when(absent, F.array().cast(type_name)).otherwise(cast)
     return value, absent | F.coalesce(shaped, F.lit(False))
 
@@ -61,13 +81,13 @@ def parse_events(feed: DataFrame, payload: str = "payload") -> DataFrame:
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     time_text = F.variant_get(v, "$.event_time", "string")
     event_time = _instant(time_text)
-    inputs, inputs_ok = _array(v, "$.inputs", DATASET_ARRAY)
-    outputs, outputs_ok = _array(v, "$.outputs", DATASET_ARRAY)
-    column_map, map_ok = _array(v, "$.column_map", COLUMN_MAP_ARRAY)
+    inputs, inputs_ok = _array(v, "$.inputs", DATASET_ARRAY, _DATASETS)
+    outputs, outputs_ok = _array(v, "$.outputs", DATASET_ARRAY, _DATASETS)
+    column_map, map_ok = _array(v, "$.column_map", COLUMN_MAP_ARRAY, _COLUMN_MAP)
     rc_kind = _kind(v, "$.row_count")
     rc_ok = rc_kind.isNull() | (rc_kind == "VOID") | rc_kind.isin(*INTEGER_TYPES)
     event_type = F.variant_get(v, "$.event_type", "string")
-    valid = (v.isNotNull() & is_object
+    valid = (v.isNotNull() & is_object & _whole(F.col(payload))
              & _is_string(v, "$.run_id") & _is_string(v, "$.job_namespace")
              & _is_string(v, "$.job_name")
              & _is_string(v, "$.event_type") & event_type.isin(*EVENT_TYPES)

@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +61,13 @@ def churn_propensity(clean_fact: DataFrame, as_of: str = "2025-06-30",
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]).fit(data.where(~F.col("holdout")))
-    scored = model.transform(data)
-    return scored.select("customer_id",
-                         vector_to_array("probability")[1].alias("churn_probability"),
-                         "holdout")
+    _, scaler, regression = model.stages
+    # The fitted numbers become a column expression: the plan holds no model object.
+    score = F.lit(float(regression.intercept))
+    for name, weight, mean, std in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if std:
+            score = score + float(weight) * (F.col(name) - float(mean)) / float(std)
+    return data.select("customer_id", (1 / (1 + F.exp(-score))).alias("churn_probability"), "holdout")
 
 
 def holdout_auc(scored: DataFrame, clean_fact: DataFrame, as_of: str = "2025-06-30",

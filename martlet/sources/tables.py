@@ -26,6 +26,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a folder, if asked) on the file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(place) and (not folder or system.getFileStatus(place).isDirectory())
+
+
 def shop_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SHOP_CUSTOMERS)
 

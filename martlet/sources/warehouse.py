@@ -51,10 +51,10 @@ def write_table(df: DataFrame, name: str, layer: str | None = None,
                 partition_by: Sequence[str] | None = None) -> str:
     """Replace table ``layer.name`` with ``df``; return the qualified name.
 
-    The rows are written to a new folder first.  Only after that commit is the
-    catalog entry swapped (register under a staging name, retire the old entry,
-    rename the staged one in), so a failure at any point before the swap keeps
-    the old table intact.
+    The rows are written to a new folder first, so a failing write keeps the old
+    table.  A table with the same columns is then pointed to the new folder in one
+    catalog step.  Other columns, or partitions, take a new entry that is renamed
+    into place.
     """
     spark = df.sparkSession
     db = ensure_layer(spark, layer)
@@ -65,6 +65,12 @@ def write_table(df: DataFrame, name: str, layer: str | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
 
+    if (not partition_by and table_exists(spark, db, name)
+            and spark.table(f"{db}.{name}").schema.simpleString() == df.schema.simpleString()):
+        # One catalog step: readers see the old rows or the new ones.
+        spark.sql(f"ALTER TABLE {qualified(db, name)} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{db}.{name}")
+        return f"{db}.{name}"
     staged = f"{name}__staged_{suffix}"
     _register(spark, db, staged, location, partition_by)
     if table_exists(spark, db, name):

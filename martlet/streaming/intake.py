@@ -25,11 +25,15 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of input table ``name`` below ``base_dir``.
 
-    The stream watches ``base_dir`` and picks the table's files by name, so new
-    files dropped for the table are picked up as they arrive.
+    A table stored as a folder is watched for new part files.  Otherwise the
+    stream watches ``base_dir`` and picks the table's files by name.
     """
-    schema = tables.read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = tables.table_path(base_dir, name)
+    reader = spark.readStream.schema(tables.read_table(spark, base_dir, name).schema)
+    if tables.path_exists(spark, path, folder=True):
+        base_dir = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir)
@@ -37,10 +41,14 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
 
 def run_stream(spark: SparkSession, base_dir: str, table: str, sink: BucketedUpsert,
                name: str, checkpoint: str | None = None) -> None:
-    """Drive a table's file stream through ``sink`` until all available input is done."""
+    """Drive a table's file stream through ``sink`` until all available input is done.
+
+    The checkpoint lies beside the sink's state, so a later run with the same
+    state goes on where the last one stopped.
+    """
     stream = read_table_stream(spark, base_dir, table)
     query = (stream.writeStream.foreachBatch(sink)
-             .option("checkpointLocation", checkpoint or run_folder(spark, "streams", name))
+             .option("checkpointLocation", checkpoint or f"{sink.path}_{name}_progress")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 

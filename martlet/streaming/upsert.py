@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.session import checkpoint_root
+from martlet.sources.tables import path_exists
 
 BUCKET = "_bucket"
 BATCH = "_batch"
@@ -46,10 +47,7 @@ class BucketedUpsert:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
 
     def stored(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return spark.read.parquet(self.path) if path_exists(spark, self.path) else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

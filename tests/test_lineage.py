@@ -100,3 +100,28 @@ def test_row_count_anomalies_and_percentiles(spark):
     assert hits == {"r1": 0.4, "r3": 0.0}
     stats = runs.run_duration_stats(r).first()
     assert stats.runs == 5 and stats.p50_seconds == 180.0 and stats.p95_seconds == 300.0
+
+
+def test_deliveries_of_the_wrong_shape_are_corrupt(spark):
+    import json
+
+    from martlet.lineage.parse import lineage_event_parse
+
+    good = {"run_id": "r", "event_type": "START", "event_time": "2025-01-01T00:00:00Z", "job_namespace": "n",
+            "job_name": "j", "inputs": [{"namespace": "n", "name": "a", "fields": [{"name": "c", "type": "int"}]}]}
+    changed = lambda **x: json.dumps(good | x)
+    right = [json.dumps(good), changed(event_time="2025-01-01T09:00+09"), changed(inputs=[]), json.dumps(good) + " \n"]
+    wrong = [json.dumps(good) + " xyz", json.dumps(good) * 2, changed(inputs=None), changed(inputs=[{}]),
+             changed(inputs=[{"namespace": "n", "name": 1, "fields": []}]), changed(event_time="2025-01-01"), "{}", "", None]
+    feed = spark.createDataFrame([(i, None, p) for i, p in enumerate(right + wrong)],
+                                 "feed_seq long, received_at timestamp, payload string")
+    got = {r.feed_seq: r.run_id for r in lineage_event_parse(feed).collect()}
+    assert got == {i: "r" if i < len(right) else None for i in range(len(right + wrong))}
+
+
+def test_components_of_a_long_chain(spark):
+    from martlet.lineage.graph import connected_components
+
+    chain = spark.range(40).selectExpr("id AS src", "id + 1 AS dst").union(spark.sql("SELECT 90L, 91L"))
+    assert {r.node: r.label for r in connected_components(chain).collect()} == \
+        {i: 0 for i in range(41)} | {90: 90, 91: 90}

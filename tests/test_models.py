@@ -23,15 +23,15 @@ def frames(spark, customers, orders, items):
 
 @pytest.fixture()
 def sample(spark):
-    customers = [(1, "User A", "a@example.com", D(2026, 1, 1)),
-                 (2, "User B", "b@example.com", D(2026, 1, 2)),
-                 (3, "User C", "c@example.com", D(2026, 1, 3))]
+    customers = [(1, "Imre", "imre@example.net", D(2024, 11, 30)),
+                 (2, "Solveig", "solveig@example.net", D(2025, 2, 14)),
+                 (3, "Tariq", None, None)]
     orders = [(101, 1, D(2026, 3, 5), "completed"),
               (102, 2, D(2026, 3, 6), "completed"),
               (103, 1, D(2026, 3, 7), "returned"),
               (104, 9, D(2026, 3, 8), "completed"),     # unknown customer
               (105, 2, D(2026, 3, 9), "completed")]     # no lines
-    items = [(1, 101, "p1", 15.5, 2), (2, 101, "p2", 5.0, 1),
+    items = [(1, 101, "p40", 9.25, 2), (2, 101, "p7", 17.5, 1),
              (3, 102, "p3", 120.0, 1), (4, 103, "p1", 15.5, 1),
              (5, 104, "p2", 5.0, 4), (6, 999, "p1", 15.5, 1)]  # line without order
     return frames(spark, customers, orders, items)

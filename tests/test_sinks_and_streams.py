@@ -67,3 +67,12 @@ def test_replayed_batch_is_a_no_op(spark, sf_small):
     sink(part2, 1)
     got = spark_rows(intake.orders_from_state(sink.read(spark)))
     assert got == spark_rows(current.orders_current(orders))
+
+
+def test_a_second_run_takes_only_new_files_of_a_folder_table(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="resume-")
+    orders = tables.shop_orders(spark, sf_small)
+    for part in (0, 1):
+        orders.where(F.col("order_id") % 2 == part).write.mode("append").parquet(f"{root}/shop_orders.parquet")
+        got = spark_rows(intake.streaming_order_intake_job(spark, root, state_path=f"{root}/state"))
+        assert got == spark_rows(current.orders_current(tables.shop_orders(spark, root)))

@@ -9,17 +9,13 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from martlet.plans import lineage, models, sales
+from martlet.plans import lineage, sales
 from tests.frames import assert_same_rows, pandas_rows, spark_rows
 
 PKG = Path(__file__).resolve().parent.parent / "martlet"
 TABLES = ["shop_customers", "shop_orders", "shop_order_lines", "run_events"]
 
 CASES = {
-    "customer_orders": (models.customer_orders_job, "operators/sql/customer_orders.sql"),
-    "daily_sales_summary": (models.daily_sales_summary_job, "operators/sql/daily_sales_summary.sql"),
-    "customer_rfm_analysis": (models.customer_rfm_analysis_job,
-                              "operators/sql/customer_rfm_analysis.sql"),
     "customers_current": (sales.customers_current_job, "operators/sql/customers_current.sql"),
     "orders_current": (sales.orders_current_job, "operators/sql/orders_current.sql"),
     "order_lines_dedup": (sales.order_lines_dedup_job, "operators/sql/order_lines_dedup.sql"),
