@@ -134,14 +134,16 @@ def learn_rules(labelled: DataFrame, *, bad: str = "bad", fold: str = "fold", bi
     checkpoint_root(labelled.sparkSession)
     left = binned.checkpoint()
     rules: list[Rule] = []
+    failed: frozenset[str] = frozenset()  # features whose rules didn't hold on unseen rows
     while len(rules) < max_rules:
-        rule = _prune(left.where(F.col(fold) == 2), bad,
-                      _grow(left.where(F.col(fold) != 2), bad, cuts, max_conditions, min_covered),
-                      min_precision)
-        if not rule:
+        grown = _grow(left.where(F.col(fold) != 2), bad, cuts, max_conditions, min_covered, failed)
+        if not grown:
             break
-        rules.append(rule)
-        left = left.where(~_all(rule))
+        if rule := _prune(left.where(F.col(fold) == 2), bad, grown, min_precision):
+            rules.append(rule)
+            left = left.where(~_all(rule))
+        else:  # begin with another feature
+            failed |= {grown[0].feature}
     return rules
 
 
@@ -164,7 +166,9 @@ def _all(rule: Rule) -> Column:
     return out
 
 
-def _grow(rows: DataFrame, bad: str, cuts: dict[str, list[float]], most: int, least: int) -> Rule:
+def _grow(rows: DataFrame, bad: str, cuts: dict[str, list[float]], most: int, least: int,
+          failed: frozenset[str]) -> Rule:
+    """Add the best condition until none gains; the first one isn't on a ``failed`` feature."""
     rule: Rule = ()
     while len(rule) < most:
         counts = (rows.where(_all(rule)).select(bad, F.posexplode("_bins").alias("f", "bin"))
@@ -172,7 +176,7 @@ def _grow(rows: DataFrame, bad: str, cuts: dict[str, list[float]], most: int, le
         table: dict[int, dict[int, tuple[int, int]]] = {}
         for f, b, positive, n in counts:  # at most features x bins rows
             table.setdefault(f, {})[b] = (positive, n - positive)
-        best = max(_gains(table, cuts, least), default=None)
+        best = max((x for x in _gains(table, cuts, least) if rule or x[1][0] not in failed), default=None)
         if best is None or best[0] <= 0:
             break
         rule += (Condition(*best[1]),)
