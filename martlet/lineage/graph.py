@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.exprs import seconds_between
-from martlet.session import checkpoint_root
+from martlet.session import checkpoint_root, stored
 
 JOB = ["job_namespace", "job_name"]
 #: Rounds of a traversal that are kept as separate results before they are merged.
@@ -186,19 +186,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     cheap), and then that label's own label; so labels travel ever farther, and
     long chains take few rounds.  It stops when no label changes.
     """
-    checkpoint_root(edges.sparkSession)
-    und = edges.select("src", "dst").unionByName(reverse(edges)).distinct().checkpoint(eager=True)
-    labels = und.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct() \
-        .checkpoint(eager=True)
+    und = stored(edges.select("src", "dst").unionByName(reverse(edges)).distinct())
+    labels = stored(und.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct())
     while True:
         offered = und.join(labels.withColumnRenamed("node", "src"), "src") \
             .select(F.col("dst").alias("node"), "label", F.lit(None).cast("boolean").alias("own"))
-        least = labels.withColumn("own", F.lit(True)).unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old"))
-        least = least.checkpoint(eager=True)
+        least = stored(labels.withColumn("own", F.lit(True)).unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
         jump = least.select(F.col("node").alias("label"), F.col("label").alias("farther"))
-        new = least.join(jump, "label").select("node", F.col("farther").alias("label"), "old") \
-            .checkpoint(eager=True)
+        new = stored(least.join(jump, "label").select("node", F.col("farther").alias("label"), "old"))
         labels = new.select("node", "label")
         if new.where(F.col("label") != F.col("old")).isEmpty():
             return labels

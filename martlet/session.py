@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a batch job wants regardless of scale.  Shuffle partition counts are
 # left to the deployment (and to adaptive coalescing at runtime).
@@ -65,3 +65,14 @@ def unique_suffix() -> str:
 def run_folder(spark: SparkSession, kind: str, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{kind}/{name}/{unique_suffix()}"
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written below the checkpoint root and read again.
+
+    For loops: a checkpointed frame passes its constraints on to the next plan, and
+    they multiply from round to round; a stored one starts afresh.
+    """
+    path = run_folder(frame.sparkSession, "steps", "frame")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
