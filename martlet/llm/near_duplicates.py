@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from martlet.lineage.graph import connected_components
 from martlet.llm.columns import document_key
 from martlet.llm.words import BLANK_BYTES, byte_codes, column_words, mixed, run_starts
-from martlet.session import run_folder
+from martlet.session import run_folder, stored
 from martlet.sources.tables import read_table
 
 SHINGLE = 5
@@ -155,9 +155,8 @@ def duplicate_classes(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
     linked if their shingle multisets have a weighted Jaccard similarity of
     ``threshold`` or more.  A class is everything linked directly or through
     others; ``class_id`` is its least id, and ``is_kept`` marks one row of it.
-    In each band's bucket, texts are compared with three leaders, not with each
-    other, so that work stays in proportion to the copies; every band gives
-    another bucket.  Texts already joined through others aren't compared again.  Null texts, and texts without words, resemble nothing and
+    Texts that share a band of registers are compared unless they are joined
+    already, however many share it.  Null texts, and texts without words, resemble nothing and
     keep classes of their own.  Other columns aren't read.
     """
     spark = docs.sparkSession
@@ -166,7 +165,7 @@ def duplicate_classes(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
      .mapInArrow(_sign, SIGNED).write.parquet(folder))
     signed = spark.read.schema(SIGNED).parquet(folder)
     worded = signed.where(F.octet_length("shingles") > 0)
-    labels = connected_components(_links(worded, threshold))
+    labels = linked_components(worded, threshold)
     nodes = F.when(F.octet_length("shingles") > 0, F.col("words")).otherwise(-F.col("row") - 1)
     rows = signed.select("key", "doc_id", "row", nodes.alias("node")) \
         .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")).drop("node")
@@ -175,25 +174,53 @@ def duplicate_classes(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
         "key", "doc_id", F.col("first.doc_id").alias("class_id"), (F.col("row") == F.col("first.row")).alias("is_kept"))
 
 
-def _links(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (src, dst) of word sequences that are similar enough."""
-    banded = signed.select("words", F.explode("bands").alias("band"))
-    leaders = (banded.groupBy("band").agg(
-        F.min("words").alias("a"), F.max("words").alias("b"),
-        F.min_by("words", F.xxhash64("words")).alias("c")).where(F.col("a") != F.col("b")))
-    pairs = (banded.join(leaders, "band")
-             .select(F.col("words").alias("src"), F.explode(F.array("a", "b", "c")).alias("dst"))
-             .where(F.col("src") != F.col("dst"))
-             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint())
-    asked = pairs.select(F.explode(F.array("src", "dst")).alias("words")).distinct()
-    one_of = signed.select("words", "row").join(asked, "words").groupBy("words").agg(F.min("row").alias("row"))
-    texts = signed.select("row", "shingles").join(one_of, "row").select("words", "shingles").checkpoint()
-    # First each text with its least candidate; then pairs that don't share one already.
-    nearest = _similar(pairs.groupBy("dst").agg(F.min("src").alias("src")), texts, threshold).checkpoint()
-    joined = lambda side: nearest.select(F.col("dst").alias(side), F.col("src").alias(f"{side}_with"))
-    apart = (pairs.join(joined("src"), "src", "left").join(joined("dst"), "dst", "left")
-             .where(F.coalesce("src_with", "src") != F.coalesce("dst_with", "dst")))
-    return nearest.unionByName(_similar(apart, texts, threshold))
+def linked_components(signed: DataFrame, threshold: float) -> DataFrame:
+    """(node, label): the component of every word sequence that shares a band with another.
+
+    Each round compares some leaders of every bucket with those of its texts that
+    aren't joined to them yet, and then takes the leaders out.  Texts of large
+    components lead first, as others are likely to join them, and a bucket ends
+    when all that is left is one component.  So only texts of different components
+    are ever compared, and no pair that shares a band is left out.  There are more
+    leaders from round to round, so large buckets take few rounds.
+    """
+    one_of = signed.groupBy("words").agg(F.min("row").alias("row")).select("row")
+    texts = signed.join(one_of, "row", "left_semi")
+    members = texts.select("words", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.min("words").alias("least"), F.max("words").alias("most"))
+    members = stored(members.join(shared.where("least <> most").select("band"), "band")
+                     .withColumn("label", F.col("words")))
+    texts = stored(texts.select("words", "shingles").join(members.select("words").distinct(), "words"))
+    labels = texts.select(F.col("words").alias("node"), F.col("words").alias("label"))
+    leaders, compared = 1, None
+    while not members.isEmpty():
+        sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+        slot = F.pmod(F.xxhash64("words", F.lit(leaders)), F.lit(leaders))
+        first = stored(members.join(sizes, "label").groupBy("band", slot.alias("slot"))
+                       .agg(F.max(F.struct("size", "words", "label")).alias("first"))
+                       .select("band", F.col("first.words").alias("leader"), F.col("first.label").alias("leading")))
+        pairs = (members.join(first, "band").where(F.col("label") != F.col("leading"))
+                 .select(F.least("words", "leader").alias("src"), F.greatest("words", "leader").alias("dst")).distinct())
+        if compared is not None:
+            pairs = pairs.join(compared, ["src", "dst"], "left_anti")
+        pairs = stored(pairs)
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        links = stored(_similar(pairs, texts, threshold))
+        members = members.join(first.select("band", F.col("leader").alias("words")), ["band", "words"], "left_anti")
+        if not links.isEmpty():
+            of = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
+            joined = connected_components(links.join(of("src"), "src").join(of("dst"), "dst").select(
+                F.col("src_label").alias("src"), F.col("dst_label").alias("dst")))
+            joined = joined.select(F.col("node").alias("label"), F.col("label").alias("wider"))
+            labels = stored(labels.join(joined, "label", "left").select(
+                "node", F.coalesce("wider", "label").alias("label")))
+            members = members.join(joined, "label", "left").select(
+                "words", "band", F.coalesce("wider", "label").alias("label"))
+        members = stored(members)
+        left = members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+        members = stored(members.join(left.where("least <> most").select("band"), "band"))
+        leaders *= 4
+    return labels
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:

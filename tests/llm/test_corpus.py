@@ -117,6 +117,16 @@ def test_duplicate_classes_equal_brute_force(spark, odd):
     assert kept.columns == odd.columns and kept.count() == len(ODD) - 2
 
 
+def test_links_between_texts_that_do_not_lead_are_found(spark):
+    # One bucket of a chain: only neighbours are similar, so no few leaders could join it.
+    texts = [np.arange(10 * i, 10 * i + 100, dtype="<u4") for i in range(40)]
+    signed = spark.createDataFrame([(i, i, [7], bytearray(t.tobytes())) for i, t in enumerate(texts)]
+                                   + [(99, 99, [7], bytearray(b"none"))],
+                                   "row long, words long, bands array<long>, shingles binary")
+    labels = {r.node: r.label for r in near_duplicates.linked_components(signed, 0.8).collect()}
+    assert labels == {i: 0 for i in range(40)} | {99: 99}
+
+
 def test_pipeline_stages_keep_the_columns_and_take_odd_rows(spark, odd, sf_small):
     docs = odd
     for _, stage in corpus_pipeline.STAGES[:-1]:
