@@ -15,6 +15,7 @@ compared exactly, and similar texts are joined into classes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,10 @@ from martlet.sources.tables import read_table
 SHINGLE = 5
 BANDS, ROWS = 20, 6
 REGISTERS = BANDS * ROWS
+#: Leaders of a bucket in the rounds before its blocks are compared.
+LEADERS = (1, 8)
+#: A block's size on average: texts, and bytes of their shingles.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 1 << 22
 _CODES = byte_codes(BLANK_BYTES)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -138,14 +143,32 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_row += w.rows
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted arrays of shingles, repeats counted."""
-    values, side = np.concatenate((a, b)), np.repeat([1, 0], [len(a), len(b)])
-    order = np.argsort(values, kind="stable")
-    begin = run_starts(values[order])
-    of_a = np.add.reduceat(side[order], begin)
-    shared = np.minimum(of_a, np.diff(np.r_[begin, len(values)]) - of_a).sum()
-    return shared / (len(values) - shared)
+def similarities(texts: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of ``texts[left]`` with ``texts[right]``, left x right.
+
+    A text is a sorted array of shingles, repeats counted: the second ``x`` of one
+    text meets the second ``x`` of another.  Only what two texts share is laid out
+    as a matrix, some columns at a time.
+    """
+    size = np.array([len(t) for t in texts])
+    row, shingle = np.repeat(np.arange(len(texts)), size), np.concatenate(texts).astype(np.uint64)
+    begin = run_starts(row.astype(np.uint64) << np.uint64(32) | shingle)
+    repeat = np.arange(len(row)) - np.repeat(begin, np.diff(np.r_[begin, len(row)]))
+    value = shingle << np.uint64(32) | repeat.astype(np.uint64)
+    order = np.argsort(value, kind="stable")
+    begin = run_starts(value[order])
+    texts_with = np.diff(np.r_[begin, len(value)])
+    row = row[order][np.repeat(texts_with > 1, texts_with)]
+    texts_with = texts_with[texts_with > 1]
+    column, ends = np.repeat(np.arange(len(texts_with)), texts_with), np.r_[0, np.cumsum(texts_with)]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    width = max(1, (1 << 22) // len(texts))
+    for first in range(0, len(texts_with), width):
+        part = slice(ends[first], ends[min(first + width, len(texts_with))])
+        has = np.zeros((len(texts), min(width, len(texts_with) - first)), np.float32)
+        has[row[part], column[part] - first] = 1
+        shared += has[left] @ has[right].T
+    return shared / (size[left][:, None] + size[right] - shared)
 
 
 def duplicate_classes(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
@@ -177,63 +200,105 @@ def duplicate_classes(docs: DataFrame, *, threshold: float = 0.8) -> DataFrame:
 def linked_components(signed: DataFrame, threshold: float) -> DataFrame:
     """(node, label): the component of every word sequence that shares a band with another.
 
-    Each round compares some leaders of every bucket with those of its texts that
-    aren't joined to them yet, and then takes the leaders out.  Texts of large
-    components lead first, as others are likely to join them, and a bucket ends
-    when all that is left is one component.  So only texts of different components
-    are ever compared, and no pair that shares a band is left out.  There are more
-    leaders from round to round, so large buckets take few rounds.
+    First, a few leaders of every bucket are compared with its other texts; that
+    joins nearly all copies of a common text at one comparison each.  Whatever is
+    left in a bucket with more than one component is then compared in blocks, so
+    no link between texts that share a band is lost.
     """
     one_of = signed.groupBy("words").agg(F.min("row").alias("row")).select("row")
     texts = signed.join(one_of, "row", "left_semi")
-    members = texts.select("words", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("words").alias("least"), F.max("words").alias("most"))
-    members = stored(members.join(shared.where("least <> most").select("band"), "band")
-                     .withColumn("label", F.col("words")))
+    members = texts.select("words", F.octet_length("shingles").alias("bytes"), F.explode("bands").alias("band"))
+    members = stored(_unjoined(members.withColumn("label", F.col("words"))))
     texts = stored(texts.select("words", "shingles").join(members.select("words").distinct(), "words"))
     labels = texts.select(F.col("words").alias("node"), F.col("words").alias("label"))
-    leaders, compared = 1, None
-    while not members.isEmpty():
-        sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-        slot = F.pmod(F.xxhash64("words", F.lit(leaders)), F.lit(leaders))
-        first = stored(members.join(sizes, "label").groupBy("band", slot.alias("slot"))
-                       .agg(F.max(F.struct("size", "words", "label")).alias("first"))
-                       .select("band", F.col("first.words").alias("leader"), F.col("first.label").alias("leading")))
-        pairs = (members.join(first, "band").where(F.col("label") != F.col("leading"))
-                 .select(F.least("words", "leader").alias("src"), F.greatest("words", "leader").alias("dst")).distinct())
-        if compared is not None:
-            pairs = pairs.join(compared, ["src", "dst"], "left_anti")
-        pairs = stored(pairs)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = stored(_similar(pairs, texts, threshold))
-        members = members.join(first.select("band", F.col("leader").alias("words")), ["band", "words"], "left_anti")
-        if not links.isEmpty():
-            of = lambda side: labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label"))
-            joined = connected_components(links.join(of("src"), "src").join(of("dst"), "dst").select(
-                F.col("src_label").alias("src"), F.col("dst_label").alias("dst")))
-            joined = joined.select(F.col("node").alias("label"), F.col("label").alias("wider"))
-            labels = stored(labels.join(joined, "label", "left").select(
-                "node", F.coalesce("wider", "label").alias("label")))
-            members = members.join(joined, "label", "left").select(
-                "words", "band", F.coalesce("wider", "label").alias("label"))
-        members = stored(members)
-        left = members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-        members = stored(members.join(left.where("least <> most").select("band"), "band"))
-        leaders *= 4
+    for compare in (*(partial(_to_leaders, leaders=n) for n in LEADERS), _in_blocks):
+        links = stored(compare(members, texts, threshold))
+        if links.isEmpty():
+            continue
+        joined = connected_components(links).select(F.col("node").alias("label"), F.col("label").alias("wider"))
+        relabelled = lambda frame: frame.join(joined, "label", "left") \
+            .withColumn("label", F.coalesce("wider", "label")).drop("wider")
+        labels, members = stored(relabelled(labels)), stored(_unjoined(relabelled(members)))
     return labels
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (src, dst) whose shingles in ``texts`` are similar enough."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unjoined(members: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold more than one component."""
+    labels = members.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    return members.join(labels.where("least <> most").select("band"), "band")
+
+
+def _to_leaders(members: DataFrame, texts: DataFrame, threshold: float, leaders: int) -> DataFrame:
+    """(src, dst) labels of texts similar to one of the ``leaders`` of their bucket."""
+    slot = F.pmod(F.xxhash64("words", F.lit(leaders)), F.lit(leaders))
+    first = (members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("words", "label")).alias("first"))
+             .select("band", F.col("first.words").alias("leader"), F.col("first.label").alias("leading")))
+    pairs = (members.join(first, "band").where(F.col("label") != F.col("leading"))
+             .groupBy(F.least("words", "leader").alias("one"), F.greatest("words", "leader").alias("two"))
+             .agg(F.min(F.least("label", "leading")).alias("src"), F.min(F.greatest("label", "leading")).alias("dst")))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = (([np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(i)]) for i in (2, 3))
-            close = pa.array([similarity(a, b) >= threshold for a, b in zip(*sides)], pa.bool_())
-            yield batch.select([0, 1]).filter(close)
+            sides = zip(_shingle_arrays(batch.column(2)), _shingle_arrays(batch.column(3)))
+            close = [similarities([a, b], np.array([0]), np.array([1]))[0, 0] >= threshold for a, b in sides]
+            yield batch.select([0, 1]).filter(pa.array(close, pa.bool_()))
 
-    return (pairs.join(texts.select(F.col("words").alias("src"), F.col("shingles").alias("ours")), "src")
-            .join(texts.select(F.col("words").alias("dst"), F.col("shingles").alias("theirs")), "dst")
-            .select("src", "dst", "ours", "theirs").mapInArrow(compare, "src long, dst long"))
+    return (pairs.join(texts.select(F.col("words").alias("one"), F.col("shingles").alias("ours")), "one")
+            .join(texts.select(F.col("words").alias("two"), F.col("shingles").alias("theirs")), "two")
+            .select("src", "dst", "ours", "theirs").mapInArrow(similar, "src long, dst long"))
+
+
+def _in_blocks(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(src, dst) labels that similar texts of a bucket join.
+
+    A bucket is dealt into blocks of bounded size, and each two blocks meet in one
+    group.  Texts of its largest component have blocks of their own, which needn't
+    meet each other.
+    """
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_BYTES)).cast("int")
+    buckets = (members.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("size"))
+               .groupBy("band").agg(F.max(F.struct("n", "label", "size")).alias("main"),
+                                    F.sum("n").alias("n"), F.sum("size").alias("size"))
+               .select("band", F.col("main.label").alias("main"),
+                       blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("others"),
+                       blocks(F.col("main.n"), F.col("main.size")).alias("mains")))
+    is_main, number = F.col("label") == F.col("main"), F.xxhash64("words")
+    dealt = (members.join(buckets, "band")
+             .withColumn("block", F.when(is_main, F.col("others") + F.pmod(number, "mains"))
+                         .otherwise(F.pmod(number, "others")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(
+                 F.lit(0), F.when(is_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)))
+             .select("band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                     "block", "label", "words"))
+
+    def join(group: pa.Table) -> pa.Table:
+        label, block = group["label"].to_numpy(), group["block"].to_numpy()
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        least = np.arange(len(label))
+        if (label != label[0]).any():
+            near = similarities(_shingle_arrays(group["shingles"]), left, right) >= threshold
+            least = _least_linked(near, left, right)
+        moved = label != label[least]
+        return pa.table({"src": label[least][moved], "dst": label[moved]})
+
+    return (dealt.join(texts, "words").groupBy("band", "one", "two")
+            .applyInArrow(join, "src long, dst long").distinct())
+
+
+def _least_linked(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each text the least one that it is linked to, directly or through others."""
+    texts = max(left.max(), right.max()) + 1
+    least = np.arange(texts)
+    while True:
+        before = least.copy()
+        least[right] = np.minimum(least[right], np.where(near, least[left][:, None], texts).min(axis=0))
+        least[left] = np.minimum(least[left], np.where(near, least[right], texts).min(axis=1))
+        if (least == before).all():
+            return least
+
+
+def _shingle_arrays(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), "<u4") for x in column]
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
