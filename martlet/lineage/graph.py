@@ -160,9 +160,25 @@ def column_impact(events: DataFrame) -> DataFrame:
                     F.col("depth").cast("int"))
 
 
+def between_cycles(edges: DataFrame) -> DataFrame:
+    """The ``edges`` left once nodes without an input or without an output are
+    taken out, again and again: those on cycles and on paths from one to another."""
+    edges, before = stored(edges), None
+    while (left := edges.count()) != before:
+        before = left
+        inner = edges.select(F.col("src").alias("node")).intersect(edges.select(F.col("dst").alias("node")))
+        edges = stored(edges.join(inner.withColumnRenamed("node", "src"), "src", "left_semi")
+                       .join(inner.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+    return edges
+
+
 def lineage_cycles(events: DataFrame) -> DataFrame:
-    """Datasets on a cycle, grouped by strongly connected group."""
-    edges = dataset_edges(events)
+    """Datasets on a cycle, grouped by strongly connected group.
+
+    Only what lies between cycles is searched, so an acyclic graph of any size
+    costs no closure.
+    """
+    edges = between_cycles(dataset_edges(events))
     c = closure(edges, "downstream").select("from", "to")
     back = c.select(F.col("to").alias("from"), F.col("from").alias("to"))
     mutual = c.join(back, ["from", "to"])

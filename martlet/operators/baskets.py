@@ -92,15 +92,15 @@ def customer_product_sets(orders_cur: DataFrame, lines_dedup: DataFrame,
     return cp.join(sizes, "customer_id")
 
 
-def similar_customers(cp: DataFrame, min_jaccard: float = 0.5, bands: int = 20,
-                      rows_per_band: int = 3) -> DataFrame:
+def similar_customers(cp: DataFrame, min_jaccard: float = 0.5, bands: int = 40,
+                      rows_per_band: int = 5) -> DataFrame:
     """Customer pairs with Jaccard >= ``min_jaccard`` via banded MinHash.
 
     Each customer's set gets ``bands x rows_per_band`` min-hashes (one per
     seed); customers agreeing on every min-hash of some band become candidate
     pairs, and each candidate's Jaccard is then computed exactly.  A pair with
-    Jaccard j is a candidate with probability 1 - (1 - j^r)^b (about 0.99 at
-    j = 0.6 with the defaults).
+    Jaccard j is a candidate with probability 1 - (1 - j^r)^b (about 0.96 at
+    j = 0.6 and 0.0004 at j = 0.1 with the defaults).
     """
     k = bands * rows_per_band
     seeds = F.sequence(F.lit(0), F.lit(k - 1))

@@ -2,9 +2,9 @@
 
 ``Window.orderBy(...)`` with no ``partitionBy`` moves every row into one task.
 Here the rows are range-partitioned by a distributed sort instead; each sorted
-partition gets its row count and value total (one small row per partition),
-prefix offsets are computed over those few rows, and every partition then
-numbers its own rows and adds its offset.  The sorted rows are checkpointed to
+partition numbers its rows as they come and gets its row count and value total
+(one small row per partition), prefix offsets are computed over those few rows,
+and every row then adds its partition's offset.  The sorted rows are checkpointed to
 the shared checkpoint folder first, so both passes see the same partition
 boundaries and lineage stays short.
 """
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from martlet.session import checkpoint_root
 
-_PART = "_sorted_part"
+_PART, _ID = "_sorted_part", "_sorted_id"
+#: A generated id holds the row's place in its partition in the lower bits.
+_PLACE_BITS = 33
 
 
 def global_position(df: DataFrame, order: Sequence[Column], *,
@@ -32,7 +34,8 @@ def global_position(df: DataFrame, order: Sequence[Column], *,
     """
     checkpoint_root(df.sparkSession)
     sorted_rows = (df.orderBy(*order)
-                   .withColumn(_PART, F.spark_partition_id())
+                   .withColumn(_ID, F.monotonically_increasing_id())
+                   .withColumn(_PART, F.shiftright(_ID, _PLACE_BITS))
                    .checkpoint(eager=True))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if running_sum_of:
@@ -46,14 +49,14 @@ def global_position(df: DataFrame, order: Sequence[Column], *,
     offsets = offsets.drop("_rows", "_total")
     # One row per sorted partition: bounded by the partition count.
     joined = sorted_rows.join(F.broadcast(offsets), _PART)
-    within = Window.partitionBy(_PART).orderBy(*order)
-    out = joined.withColumn(position, F.col("_rows_before") + F.row_number().over(within))
+    place = F.col(_ID).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    out = joined.withColumn(position, F.col("_rows_before") + place + 1)
     if running_sum_of:
-        running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = Window.partitionBy(_PART).orderBy(_ID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         out = out.withColumn(
             running_sum, F.col("_sum_before") + F.sum(running_sum_of).over(running))
         out = out.drop("_sum_before")
-    return out.drop(_PART, "_rows_before")
+    return out.drop(_PART, _ID, "_rows_before")
 
 
 def ntile_of_position(position: str | Column, n: str | Column, groups: int) -> Column:

@@ -8,12 +8,14 @@ return the stored table; the others return their (lazy) result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.functions import rfm
 from martlet.operators import approx, baskets, churn, predict
 from martlet.operators import customers as cust
 from martlet.operators import marts, quality, sales
 from martlet.operators.fact import customer_orders as raw_customer_orders
+from martlet.operators.history import customer_history
 from martlet.plans.inputs import clean_fact, customers_current, order_lines_dedup, orders_current
 from martlet.sources import tables, warehouse
 
@@ -21,13 +23,19 @@ from martlet.sources import tables, warehouse
 # ---------------------------------------------------------------- current state
 
 def customers_current_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per customer, newest delivery winning."""
-    return customers_current(spark, base_dir)
+    """One current row per customer, newest delivery winning; stored as dw.customers_current."""
+    return spark.table(warehouse.write_table(customers_current(spark, base_dir), "customers_current", "dw"))
+
+
+def customer_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each customer with its period; stored as dw.customer_history."""
+    history = customer_history(tables.shop_customers(spark, base_dir))
+    return spark.table(warehouse.write_table(history, "customer_history", "dw"))
 
 
 def orders_current_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current row per order with a cleaned status."""
-    return orders_current(spark, base_dir)
+    """One current row per order with a cleaned status; stored as dw.orders_current."""
+    return spark.table(warehouse.write_table(orders_current(spark, base_dir), "orders_current", "dw"))
 
 
 def order_lines_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,16 +174,23 @@ def rfm_quintile_scores_job(spark: SparkSession, base_dir: str,
     return cust.rfm_quintile_scores(clean_fact(spark, base_dir), as_of)
 
 
-def rfm_monthly_snapshots_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def rfm_monthly_snapshots_job(spark: SparkSession, base_dir: str,
+                              month_end: str | None = None) -> DataFrame:
     """Month-end RFM snapshots, stored one partition per snapshot date.
 
-    Recomputing replaces only the snapshot partitions present in the new data
-    (dynamic partition overwrite).
+    All runs share one folder.  With ``month_end`` only that month is computed and
+    replaced; the other partitions stay as they were.  Returns the months that the
+    deliveries span.
     """
-    snapshots = cust.rfm_monthly_snapshots(clean_fact(spark, base_dir))
-    path = warehouse.partition_folder(spark, "dm", "rfm_monthly_snapshots")
-    warehouse.overwrite_partitions(snapshots, path, ["snapshot_date"])
-    return spark.read.parquet(path).select(*snapshots.columns)
+    fact = clean_fact(spark, base_dir)
+    snapshots = cust.rfm_monthly_snapshots(fact)
+    path = warehouse.partition_folder(spark, "dm", "rfm_monthly_snapshots", "current")
+    chosen = snapshots.where(F.col("snapshot_date") == F.lit(month_end).cast("date")) if month_end else snapshots
+    warehouse.overwrite_partitions(chosen, path, ["snapshot_date"])
+    span = fact.where("customer_id is not null").agg(
+        F.last_day(F.min("order_date")).alias("first"), F.last_day(F.max("order_date")).alias("last")).first()
+    return (spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
+            .where(F.col("snapshot_date").between(F.lit(span["first"]), F.lit(span["last"]))))
 
 
 def rfm_segment_migration_job(spark: SparkSession, base_dir: str,

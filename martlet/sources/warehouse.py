@@ -120,9 +120,9 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
     (df.orderBy(*order_by) if order_by else df).show(n, truncate=False)
 
 
-def partition_folder(spark: SparkSession, layer: str, name: str) -> str:
-    """A new folder for a partitioned export of ``layer.name``."""
-    return f"{warehouse_root(spark)}/{layer_name(spark, layer)}.db/{name}/parts_{unique_suffix()}"
+def partition_folder(spark: SparkSession, layer: str, name: str, version: str | None = None) -> str:
+    """The folder of partitions of ``layer.name`` called ``version``, or else a new one."""
+    return f"{warehouse_root(spark)}/{layer_name(spark, layer)}.db/{name}/parts_{version or unique_suffix()}"
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
