@@ -9,7 +9,7 @@ pairs built inside each basket involve frequent products only.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -102,18 +102,20 @@ def similar_customers(cp: DataFrame, min_jaccard: float = 0.5, bands: int = 40,
     Jaccard j is a candidate with probability 1 - (1 - j^r)^b (about 0.96 at
     j = 0.6 and 0.0004 at j = 0.1 with the defaults).
     """
-    k = bands * rows_per_band
-    seeds = F.sequence(F.lit(0), F.lit(k - 1))
-    hashed = cp.select("customer_id", F.posexplode(F.transform(
-        seeds, lambda s: F.xxhash64(F.col("product_id"), s))).alias("pos", "h"))
-    mins = hashed.groupBy("customer_id", "pos").agg(F.min("h").alias("h"))
-    band = mins.groupBy("customer_id", F.floor(F.col("pos") / rows_per_band).alias("band")) \
-        .agg(F.xxhash64(F.array_sort(F.collect_list(F.struct("pos", "h")))).alias("sig"))
-    a = band.select(F.col("customer_id").alias("customer_a"), "band", "sig")
-    b = band.select(F.col("customer_id").alias("customer_b"), "band", "sig")
-    cand = a.join(b, ["band", "sig"]).where(F.col("customer_a") < F.col("customer_b")) \
-        .select("customer_a", "customer_b").distinct()
     sets = cp.groupBy("customer_id").agg(F.collect_set("product_id").alias("s"))
+
+    def signature(band: Column) -> Column:
+        """The least hash of the set under each of the band's seeds."""
+        seeds = F.sequence(band * rows_per_band, band * rows_per_band + (rows_per_band - 1))
+        return F.xxhash64(band, F.transform(
+            seeds, lambda seed: F.array_min(F.transform("s", lambda product: F.xxhash64(product, seed)))))
+
+    band = sets.select("customer_id", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), signature)).alias("sig"))
+    a = band.select(F.col("customer_id").alias("customer_a"), "sig")
+    b = band.select(F.col("customer_id").alias("customer_b"), "sig")
+    cand = a.join(b, "sig").where(F.col("customer_a") < F.col("customer_b")) \
+        .select("customer_a", "customer_b").distinct()
     sa = sets.select(F.col("customer_id").alias("customer_a"), F.col("s").alias("sa"))
     sb = sets.select(F.col("customer_id").alias("customer_b"), F.col("s").alias("sb"))
     scored = cand.join(sa, "customer_a").join(sb, "customer_b").select(
