@@ -1,21 +1,24 @@
 """Scoring texts with a language model held in a log-frequency Bloom filter.
 
-The model predicts each word from the one before it.  Counts of words, and of
-pairs of the most frequent words, are quantised on a logarithmic scale; a count of
-level q is stored by adding its n-gram to the filter with each number from 1 to q,
-and read by probing 1, 2, 3 and so on until a probe fails.  The filter is small
-enough to send to every worker.  Pairs are smoothed with the probabilities of
-single words, and these leave the share of new words to any word not seen.
-
-A word-frequency score with add-one smoothing is given beside it.  Its counts are
-exact: those of the most frequent words are broadcast, the others are joined.
+The model predicts each word from the one before it.  Counts of all words and of
+all neighbouring pairs are quantised on a logarithmic scale; a count of level q is
+stored by adding its n-gram to the filter with each number from 1 to q, and read by
+probing 1, 2, 3 and so on until a probe fails.  Pairs are smoothed with the
+probabilities of single words, and these leave the share of new words to any word
+not seen.
+
+No worker holds the whole filter.  It is cut into segments by the n-grams'
+hashes.  Texts are read in slices; each slice sends its
+n-grams to their segments and gets their counts back.
+
+A word-frequency score with add-one smoothing is given beside it, from exact counts
+that the segments hold too.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,42 +27,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.columns import id_fold
-from martlet.llm.words import BLANK_BYTES, Words, byte_codes, column_words, mixed
-from martlet.session import checkpoint_root
+from martlet.llm.words import BLANK_BYTES, Words, byte_codes, column_words, mixed, run_starts
+from martlet.session import stored
 from martlet.sources.tables import read_table
 
 PROBES = 4
+BITS_PER_ENTRY = 16  # 0.24 % false positives with four probes
 RATIO = 1.25  # of neighbouring count levels
 _CODES = byte_codes(BLANK_BYTES)
 _END = np.uint64(1)  # the token that ends a text, and so comes before the next
-_ANY = np.uint64(2)  # second word of a pair: any frequent one
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_SEGMENTS = 256
+_SLICE = 1 << 22  # bytes of text
+_SEGMENT = 1 << 25  # bytes of text for each segment, at most
+_LEAST_BITS = 8  # of a hash that name its segment
 
 
-class Filter(NamedTuple):
-    """``_SEGMENTS`` Bloom filters side by side; an n-gram's probes stay in one."""
+def _places(h: np.ndarray, level: np.ndarray, bits: int) -> np.ndarray:
+    x = mixed(h ^ (level.astype(np.uint64) * _STEP))
+    step = (x >> np.uint64(32)) | np.uint64(1)
+    return (x[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % np.uint64(bits)
+
 
-    bits: np.ndarray  # bytes
+def build_filter(h: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The bytes of a Bloom filter of n-grams (by their hashes) and their counts.
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The count of each n-gram up to quantisation, 0 if it isn't there."""
-        level, h = np.zeros(len(grams), np.int64), mixed(grams)
-        live = np.arange(len(grams))
-        segment = len(self.bits) // _SEGMENTS
-        while live.size:
-            place = _places(h[live], level[live] + 1, segment)
-            place += (h[live, None] >> np.uint64(56)) * np.uint64(segment * 8)
-            held = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
-            live = live[held.all(axis=1)]
-            level[live] += 1
-        return count_of(level)
+    It takes ``BITS_PER_ENTRY`` for each level of each n-gram, but at most
+    256 KB.
+    """
+    level = level_of(n)
+    bits = np.zeros(min(1 << 18, max(1, int(level.sum()) * BITS_PER_ENTRY // 8)) * 8, np.uint8)
+    for k in range(1, int(level.max(initial=0)) + 1):
+        h, level = h[level >= k], level[level >= k]
+        bits[_places(h, np.full(len(h), k), len(bits)).ravel()] = 1
+    return np.packbits(bits, bitorder="little")
 
 
-def _places(h: np.ndarray, level: np.ndarray, segment: int) -> np.ndarray:
-    x = mixed(h ^ (level.astype(np.uint64) * _STEP))
-    step = (x >> np.uint64(32)) | np.uint64(1)
-    return (x[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % np.uint64(segment * 8)
+def read_levels(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """The level of each n-gram's count, 0 if it isn't there."""
+    level, live = np.zeros(len(h), np.uint8), np.arange(len(h))
+    while live.size and len(bits):
+        place = _places(h[live], level[live] + np.uint8(1), len(bits) * 8)
+        held = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
+        live = live[held.all(axis=1)]
+        level[live] += 1
+    return level
 
 
 def level_of(count: np.ndarray) -> np.ndarray:
@@ -68,167 +79,152 @@ def level_of(count: np.ndarray) -> np.ndarray:
 
 def count_of(level: np.ndarray) -> np.ndarray:
     """The middle of a level's counts; 0 for level 0."""
+    level = level.astype(np.float64)
     return np.where(level > 0, RATIO ** (level - 0.5) * (level > 4) + RATIO ** (level - 1.0) * (level <= 4), 0.0)
 
 
-def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mixed(first * _STEP) ^ mixed(second)
+def _tokens(w: Words) -> np.ndarray:
+    """Hashes of the words and ends of a slice of texts, in order."""
+    return mixed(np.insert(w.hashes, np.searchsorted(w.row, np.arange(w.rows), "right"), _END))
 
 
-def _tokens(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Words and ends of a slice of texts in order, and their rows."""
-    last = np.searchsorted(w.row, np.arange(w.rows), "right")
-    return np.insert(w.hashes, last, _END), np.insert(w.row, last, np.arange(w.rows))
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; the last one is an end, as is the one before the first."""
+    return np.roll(tokens, 1)
 
 
-def _before(tokens: np.ndarray) -> np.ndarray:
-    return np.concatenate(([_END], tokens[:-1]))
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """Hashes, of 48 bits, of each token with the one before it."""
+    return mixed((_before(tokens) * _STEP) ^ tokens) & ~np.uint64(0xFFFF)
 
 
-def _among(sorted_items: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in a sorted array, and whether each item is really there."""
-    if not len(sorted_items):
-        return np.zeros(len(items), np.int64), np.zeros(len(items), bool)
-    place = np.minimum(np.searchsorted(sorted_items, items), len(sorted_items) - 1)
-    return place, sorted_items[place] == items
+def _dealt(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between neighbouring ``bounds``."""
+    width = values.nbytes // max(1, len(values))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _counted(docs: DataFrame, items: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``item`` and its count ``n`` over all of ``docs``; ``items`` makes them from tokens."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for w in column_words(batch.column(0), _CODES, 1 << 22):
-                item, n = np.unique(items(_tokens(w)[0]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(item.view(np.int64)), pa.array(n)], ["item", "n"])
+def _bounds(h: np.ndarray, bits: int) -> np.ndarray:
+    """Where each segment's part of sorted hashes begins, and their end."""
+    first = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+    return np.append(np.searchsorted(h, first), len(h))
 
-    return docs.select("text").mapInArrow(count, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
 
+def _short(pairs: np.ndarray) -> np.ndarray:
+    """The five bytes of each pair's hash that its segment doesn't tell."""
+    return pairs.view(np.uint8).reshape(-1, 8)[:, 2:7]
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Counts of all words and text ends."""
-    return _counted(docs, lambda tokens: tokens)
 
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-def count_pairs(docs: DataFrame, leading: np.ndarray) -> DataFrame:
-    """Counts of neighbouring words that are both among ``leading``, and of their first words."""
-    def pairs(tokens: np.ndarray) -> np.ndarray:
-        known = _among(leading, tokens)[1]
-        first = _before(tokens)
-        both = known & _among(leading, first)[1]
-        return np.concatenate((_pairs(first[both], tokens[both]), _pairs(first[both], np.full(both.sum(), _ANY))))
 
-    return _counted(docs, pairs)
+def _whole(column: pa.ChunkedArray, segment: int, bits: int) -> np.ndarray:
+    """Pair hashes from their ``_short`` bytes."""
+    short = _joined(column, np.uint8).reshape(-1, 5)
+    out = np.zeros((len(short), 8), np.uint8)
+    out[:, 2:7], out[:, 7] = short, segment >> (bits - 8)
+    return out.view(np.uint64).ravel()
 
 
-def build_filter(counts: DataFrame, *, bits_per_entry: int = 12, max_bytes: int = 1 << 26) -> Filter:
-    """A filter of all n-gram ``counts`` (``item``, ``n``).
+def _summed(h: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(h)
+    h, begin = h[order], run_starts(h[order])
+    return h[begin], np.add.reduceat(n[order], begin) if len(begin) else n
 
-    It takes ``bits_per_entry`` for each level of each n-gram, but at most
-    ``max_bytes``; beyond that all counts are still stored, and false positives
-    (0.24 % at 12 bits) become more frequent.
-    """
-    level = (F.floor(F.log("n") / math.log(RATIO) + 1e-9) + 1).cast("long")
-    wanted = max(1 << 16, (counts.agg(F.sum(level)).first()[0] or 0) * bits_per_entry // 8)
-    segment = min(max_bytes, 1 << (wanted - 1).bit_length()) // _SEGMENTS
 
-    def build(group: pa.Table) -> pa.Table:
-        bits = np.zeros(segment * 8, np.uint8)
-        gram = group["item"].to_numpy().view(np.uint64)
-        h, level = mixed(gram), level_of(group["n"].to_numpy())
-        for k in range(1, int(level.max()) + 1):
-            bits[_places(h[level >= k], np.full((level >= k).sum(), k), segment).ravel()] = 1
-        return pa.table({"segment": [int(h[0] >> np.uint64(56))],
-                         "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    def with_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            top = (mixed(b.column(0).to_numpy().view(np.uint64)) >> np.uint64(56)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(top)], ["item", "n", "segment"])
-
-    parts = (counts.select("item", "n").mapInArrow(with_segment, "item long, n long, segment long")
-             .groupBy("segment").applyInArrow(build, "segment long, bits binary").collect())
-    bits = np.zeros(segment * _SEGMENTS, np.uint8)
-    for part, data in parts:  # together max_bytes at most
-        bits[part * segment:(part + 1) * segment] = np.frombuffer(data, np.uint8)
-    return Filter(bits)
-
-
-class Model(NamedTuple):
-    counts: Filter
-    tokens: int  # all words and ends learned from
-    types: int  # different ones
-    item: np.ndarray  # the most frequent, sorted,
-    n: np.ndarray  # with their exact counts
-    leading: np.ndarray  # the few, sorted, whose pairs are counted
-    leading_share: float  # of all tokens
-
-    def log_probabilities(self, tokens: np.ndarray, smoothing: float = 50.0) -> np.ndarray:
-        """log10 of the probability of each token after the one before it."""
-        whole = max(1, self.tokens + self.types)
-        word, inverse = np.unique(tokens, return_inverse=True)
-        seen = self.counts.counts(word)[inverse]
-        p = np.where(seen > 0, seen, max(1, self.types)) / whole
-        first = _before(tokens)
-        both = np.flatnonzero(_among(self.leading, tokens)[1] & _among(self.leading, first)[1])
-        if both.size:
-            asked, inverse = np.unique(np.concatenate((
-                _pairs(first[both], tokens[both]), _pairs(first[both], np.full(both.size, _ANY)))), return_inverse=True)
-            pair, context = self.counts.counts(asked)[inverse].reshape(2, -1)
-            alone = p[both] / self.leading_share
-            p[both] = self.leading_share * (np.minimum(pair, context) + smoothing * alone) / (context + smoothing)
-        return np.log10(np.minimum(p, 1.0))
-
-
-def learn(docs: DataFrame, words: DataFrame, *, max_frequent: int = 1 << 19, max_leading: int = 1 << 12) -> Model:
-    """A model of ``docs``, whose ``count_words`` are ``words``.
-
-    Exact counts are kept for ``max_frequent`` words, pairs for ``max_leading``
-    words, so at most ``max_leading`` squared of them.
-    """
-    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = words.orderBy(F.desc("n"), "item").limit(max_frequent).toArrow()
-    item, n = top["item"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(item)
-    leading = np.sort(item[:max_leading])
-    pairs = count_pairs(docs, leading)
-    return Model(build_filter(words.unionByName(pairs).checkpoint()), tokens, types, item[order], n[order], leading,
-                 float(n[:max_leading].sum() / max(1, tokens)))
+def learn(docs: DataFrame, bits: int) -> DataFrame:
+    """A model of the texts of ``docs`` in up to 2 ** ``bits`` segments.
 
+    Returns ``segment, word, n, filter, types, tokens``: a segment's sorted words with
+    their exact counts, the filter of its words and pairs, and how many words it has.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in column_words(batch.column(0), _CODES, _SLICE):
+                tokens = _tokens(w)
+                word, n = np.unique(tokens, return_counts=True)
+                pair, times = np.unique(_pairs(tokens), return_counts=True)
+                words, pairs = _bounds(word, bits), _bounds(pair, bits)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(1 << bits)), _dealt(word, words), _dealt(n, words),
+                     _dealt(_short(pair), pairs), _dealt(times, pairs)], ["segment", "word", "n", "pair", "times"])
 
-SCORED = ("row long, doc_id long, n_tokens long, n_known long, logs double, score double, "
-          "rare array<struct<item:long,times:long>>")
+    def build(group: pa.Table) -> pa.Table:
+        segment = group["segment"][0].as_py()
+        word, n = _summed(_joined(group["word"], np.uint64), _joined(group["n"], np.int64))
+        pair, times = _summed(_whole(group["pair"], segment, bits), _joined(group["times"], np.int64))
+        held = build_filter(np.concatenate((word, pair)), np.concatenate((n, times)))
+        return pa.table({"segment": [segment], "word": [word.tobytes()], "n": [n.tobytes()],
+                         "filter": [held.tobytes()], "types": [len(word)], "tokens": [int(n.sum())]})
+
+    counted = docs.select("text").mapInArrow(count, "segment long, word binary, n binary, pair binary, times binary")
+    return stored(counted.where((F.length("word") > 0) | (F.length("pair") > 0)).groupBy("segment").applyInArrow(
+        build, "segment long, word binary, n binary, filter binary, types long, tokens long"))
+
+
+def _read(docs: DataFrame) -> DataFrame:
+    """Slices of texts: their ids, different words (sorted hashes), and tokens as places among these."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for w in column_words(batch.column(1), _CODES, _SLICE):
+                word, token = np.unique(_tokens(w), return_inverse=True)
+                ids = pa.ListArray.from_arrays(pa.array([0, w.rows], pa.int32()), batch.column(0).slice(w.first, w.rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number]), ids, pa.array([word.tobytes()]), pa.array([token.astype(np.int32).tobytes()])],
+                    ["slice", "doc_id", "word", "token"])
+                number += 1
 
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        read, "slice long, doc_id array<long>, word binary, token binary")
 
-def _score(docs: DataFrame, model: Model) -> DataFrame:
-    """Rows of ``SCORED``: scores by the model, word counts as far as it has exact ones, and
-    the words it hasn't."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, first_row = shared.value, TaskContext.get().partitionId() << 33
+def _look_up(slices: DataFrame, model: DataFrame, bits: int) -> DataFrame:
+    """For each slice and segment, exact counts of its words (``n``) and the filter's levels of
+    its words and pairs, all in the order of their hashes."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for w in column_words(batch.column(1), _CODES, 1 << 22):
-                token, row = _tokens(w)
-                place, found = _among(model.item, token)
-                logs = np.zeros(len(token))
-                logs[found] = np.log10(model.n[place[found]] + 1.0)
-                rare = np.flatnonzero(~found)
-                rare = rare[np.lexsort((token[rare], row[rare]))]
-                item, owner = token[rare], row[rare]
-                begin = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (owner[1:] != owner[:-1])][:len(rare)])
-                lists = pa.StructArray.from_arrays(
-                    [pa.array(item[begin].view(np.int64)), pa.array(np.diff(np.r_[begin, len(rare)]))], ["item", "times"])
-                bounds = np.searchsorted(owner[begin], np.arange(w.rows + 1)).astype(np.int32)
+            for number, word, token in zip(*(c.to_pylist() for c in batch.columns)):
+                word = np.frombuffer(word, np.uint64)
+                pair = np.unique(_pairs(word[np.frombuffer(token, np.int32)]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(first_row + np.arange(w.rows)), batch.column(0).slice(w.first, w.rows),
-                     pa.array(np.bincount(row, minlength=w.rows)),
-                     pa.array(np.bincount(row[found], minlength=w.rows)), pa.array(np.bincount(row, logs, w.rows)),
-                     pa.array(np.bincount(row, model.log_probabilities(token), w.rows)),
-                     pa.ListArray.from_arrays(bounds, lists)],
-                    [c.split()[0] for c in SCORED.split(", ", 6)])
-                first_row += w.rows
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, SCORED)
+                    [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, number)),
+                     _dealt(word, _bounds(word, bits)), _dealt(_short(pair), _bounds(pair, bits))],
+                    ["segment", "slice", "word", "pair"])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not asked.num_rows:
+            return pa.table({c: pa.array([], t) for c, t in (
+                ("slice", pa.int64()), ("segment", pa.int64()), ("n", pa.binary()), ("words", pa.binary()),
+                ("pairs", pa.binary()))})
+        segment = asked["segment"][0].as_py()
+        word, pair = _joined(asked["word"], np.uint64), _whole(asked["pair"], segment, bits)
+        held, count, filled = (_joined(known[c], t) for c, t in (
+            ("word", np.uint64), ("n", np.int64), ("filter", np.uint8)))
+        n = np.zeros(len(word), np.int64)
+        if len(held):
+            place = np.minimum(np.searchsorted(held, word), len(held) - 1)
+            n = np.where(held[place] == word, count[place], 0)
+        ends = lambda c, width: np.cumsum([0, *(len(x) // width for x in asked[c].to_pylist())])
+        words, pairs = ends("word", 8), ends("pair", 5)
+        return pa.table({"slice": asked["slice"], "segment": asked["segment"], "n": _dealt(n, words),
+                         "words": _dealt(read_levels(filled, word), words),
+                         "pairs": _dealt(read_levels(filled, pair), pairs)})
+
+    asked = slices.select("slice", "word", "token").mapInArrow(
+        ask, "segment long, slice long, word binary, pair binary") \
+        .where((F.length("word") > 0) | (F.length("pair") > 0))
+    return asked.groupBy("segment").cogroup(model.groupBy("segment")).applyInArrow(
+        answer, "slice long, segment long, n binary, words binary, pairs binary")
+
+
+def log_probabilities(word: np.ndarray, before: np.ndarray, pair: np.ndarray, tokens: int, types: int,
+                      smoothing: float = 50.0) -> np.ndarray:
+    """log10 of the probability of words after others, from the counts of both and of the pairs."""
+    alone = np.where(word > 0, word, max(1, types)) / max(1, tokens + types)
+    return np.log10(np.minimum((np.minimum(pair, before) + smoothing * alone) / (before + smoothing), 1.0))
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -240,20 +236,31 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     log10((c + 1) / (N + V + 1)) over the tokens.  A null text is empty: only its
     end is scored.  Other columns of ``docs`` aren't read.
     """
-    checkpoint_root(docs.sparkSession)
-    words = count_words(training).checkpoint()
-    model = learn(training, words)
-    scored = _score(docs, model)
-    spread = scored.select(*(c for c in scored.columns if c != "rare"), F.explode_outer("rare").alias("r")) \
-        .select("*", F.col("r.item").alias("item"), F.col("r.times").alias("times")).drop("r")
-    whole = spread.join(words, "item", "left").groupBy("row").agg(
-        *(F.max(c).alias(c) for c in ("doc_id", "n_tokens", "n_known", "logs", "score")),
-        F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))), F.lit(0)).alias("more"),
-        F.coalesce(F.sum(F.col("times") * F.log10(F.col("n") + 1)), F.lit(0.0)).alias("more_logs"))
-    return whole.select("doc_id", "n_tokens", (F.col("n_known") + F.col("more")).alias("n_known"),
-                        F.lit(model.tokens).cast("long").alias("train_tokens"),
-                        (F.col("logs") + F.col("more_logs")
-                         - F.col("n_tokens") * math.log10(model.tokens + model.types + 1)).alias("base_score"), "score")
+    size = sum(d.agg(F.sum(F.octet_length("text"))).first()[0] or 0 for d in (docs, training))
+    bits = max(_LEAST_BITS, (size // _SEGMENT).bit_length())
+    model = learn(training, bits)
+    tokens, types = model.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types"))).first()
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("segment")
+        token = _joined(texts["token"], np.int32)
+        word = _joined(texts["word"], np.uint64)
+        n = _joined(answers["n"], np.int64)[token]
+        seen = count_of(_joined(answers["words"], np.uint8))[token]
+        pair = np.unique(_pairs(word[token]), return_inverse=True)[1]
+        logs = log_probabilities(seen, _before(seen), count_of(_joined(answers["pairs"], np.uint8))[pair], tokens, types)
+        ends = np.flatnonzero(word[token] == mixed(np.array([_END]))) + 1
+        begin = np.concatenate(([0], ends[:-1]))
+        length = ends - begin
+        return pa.table({
+            "doc_id": texts["doc_id"].combine_chunks().flatten(), "n_tokens": length,
+            "n_known": np.add.reduceat((n > 0).astype(np.int64), begin), "train_tokens": np.full(len(ends), tokens),
+            "base_score": np.add.reduceat(np.log10(n + 1.0), begin) - length * math.log10(tokens + types + 1),
+            "score": np.add.reduceat(logs, begin)})
+
+    slices = stored(_read(docs))
+    return slices.groupBy("slice").cogroup(_look_up(slices, model, bits).groupBy("slice")).applyInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def held_out(doc_id: Column) -> Column:

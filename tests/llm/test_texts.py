@@ -98,3 +98,11 @@ def test_base_scores_equal_a_plain_sum_and_the_model_beats_them(spark, odd, sf_m
     base, model = unseen.agg(F.sum("base_score"), F.sum("score")).first()
     assert base < model < 0
     assert all(zlib.crc32(str(r.doc_id).encode()) % 7 == 2 for r in unseen.collect())
+
+
+def test_pairs_of_rare_words_are_learned(spark):
+    often = " ".join(f"w{i} w{i}" for i in range(5000))
+    docs = spark.createDataFrame([(1, often), (2, "left right"), (3, "right left"), (4, "up down")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_documents(docs, docs.where("doc_id <> 3")).collect()}
+    assert got[2] > got[3] + 1 and math.isclose(got[2], got[4], abs_tol=0.01)
