@@ -7,8 +7,8 @@ probing 1, 2, 3 and so on until a probe fails.  Pairs are smoothed with the
 probabilities of single words, and these leave the share of new words to any word
 not seen.
 
-No worker holds the whole filter.  It is cut into segments by the n-grams'
-hashes.  Texts are read in slices; each slice sends its
+The filter grows with the texts learned from, so no worker holds it whole.  It is cut
+into segments by the n-grams' hashes.  Texts are read in slices; each slice sends its
 n-grams to their segments and gets their counts back.
 
 A word-frequency score with add-one smoothing is given beside it, from exact counts
@@ -51,11 +51,10 @@ def _places(h: np.ndarray, level: np.ndarray, bits: int) -> np.ndarray:
 def build_filter(h: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The bytes of a Bloom filter of n-grams (by their hashes) and their counts.
 
-    It takes ``BITS_PER_ENTRY`` for each level of each n-gram, but at most
-    256 KB.
+    It takes ``BITS_PER_ENTRY`` for each level of each n-gram.
     """
     level = level_of(n)
-    bits = np.zeros(min(1 << 18, max(1, int(level.sum()) * BITS_PER_ENTRY // 8)) * 8, np.uint8)
+    bits = np.zeros(max(1, int(level.sum()) * BITS_PER_ENTRY // 8) * 8, np.uint8)
     for k in range(1, int(level.max(initial=0)) + 1):
         h, level = h[level >= k], level[level >= k]
         bits[_places(h, np.full(len(h), k), len(bits)).ravel()] = 1

@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from martlet.llm import language_id, language_model, license_scan, quality_rules, url_filter
@@ -106,3 +107,11 @@ def test_pairs_of_rare_words_are_learned(spark):
                                  "doc_id long, text string")
     got = {r.doc_id: r.score for r in language_model.score_documents(docs, docs.where("doc_id <> 3")).collect()}
     assert got[2] > got[3] + 1 and math.isclose(got[2], got[4], abs_tol=0.01)
+
+
+def test_the_filter_grows_with_its_entries():
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 800_000, dtype=np.uint64)
+    held, other = hashes[:400_000], hashes[400_000:]
+    bits = language_model.build_filter(held, np.full(len(held), 1))
+    assert (language_model.read_levels(bits, held) >= 1).all()
+    assert (language_model.read_levels(bits, other) > 0).mean() < 0.004
