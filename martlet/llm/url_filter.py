@@ -6,7 +6,8 @@ labels: per host, their paths form a tree of segments.  A segment that varies
 share a template.  The share of blocked pages is smoothed from each template
 towards its parent's, and a branch whose labels don't differ clearly from its
 parent's is merged into it.  URLs without a rule get the verdict of their
-template.
+template.  Labels say nothing about other branches of a host: a branch without any
+has the share of all hosts together, and is allowed.
 """
 
 from __future__ import annotations
@@ -59,49 +60,62 @@ def longest_rule(rules: Sequence[Rule]) -> Column:
 
 def learn_templates(urls: DataFrame, *, depth: int = 3, max_children: int = 20, min_pages: float = 3.0,
                     smoothing: float = 4.0, min_difference: float = 2.0) -> DataFrame:
-    """``host``, ``path`` and smoothed share of blocked pages, one row per distinct pair.
+    """``host``, ``path``, template (``node``), smoothed share of blocked pages and whether the
+    template's own branch has labels (``known``), one row per distinct host and path.
 
     ``urls`` has ``host``, ``path`` and ``blocked`` (null: not labelled).  Below a
     node, a segment is a wildcard if the node has over ``max_children`` children or
-    under ``min_pages`` pages for each.  A host without labels has a share of 0.5.  A child is merged into its parent unless
-    its share lies ``min_difference`` standard errors from the parent's.
+    under ``min_pages`` pages for each, unless the segment alone has ``min_pages`` pages
+    and one in ``max_children`` of the node's.  A page belongs to the branch its path ends in; an
+    empty path is the root page's, like ``/``.  Hosts are smoothed towards the share of all
+    labels, which branches without labels keep.  A child is merged into its parent unless its
+    share lies ``min_difference`` standard errors from the parent's.
     """
     checkpoint_root(urls.sparkSession)
-    segments = F.split(F.col("path"), "/")
+    segments = F.split(F.when(F.col("path") == "", "/").otherwise(F.col("path")), "/")
     tree = (urls.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("pages"), F.count("blocked").alias("labelled"),
         F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad"))
-        .withColumns({"node": F.col("host"), "share": F.lit(0.5)}).checkpoint())
+        .withColumns({"node": F.col("host"), "known": F.lit(False)}).checkpoint())
+    overall = F.lit(tree.agg(F.sum("bad") / F.nullif(F.sum("labelled"), F.lit(0))).first()[0]).cast("double")
+    overall = F.coalesce(overall, F.lit(0.5))
+    tree = tree.withColumn("share", overall)
     for level in range(depth + 1):
+        segment = F.get(segments, F.lit(level))
         if level:
-            segment = F.get(segments, F.lit(level))
-            children = tree.groupBy("node", segment.alias("segment")).agg(F.sum("pages").alias("pages")) \
-                .groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("pages").alias("pages"))
-            varies = (F.col("n") > max_children) | (F.col("pages") < min_pages * F.col("n"))
-            tree = (tree.join(children.select("node", varies.alias("varies")), "node")
-                    .withColumn("node", F.concat_ws("/", "node", F.when(F.col("varies") & segment.isNotNull(), "*").otherwise(segment)))
-                    .drop("varies"))
+            children = tree.groupBy("node", segment.alias("segment")).agg(F.sum("pages").alias("own"))
+            nodes = children.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum("own").alias("all"))
+            varies = (F.col("n") > max_children) | (F.col("all") < min_pages * F.col("n"))
+            small = (F.col("own") < min_pages) | (F.col("own") * max_children < F.col("all"))
+            rare = children.join(nodes, "node").where(varies & small & F.col("segment").isNotNull()) \
+                .select("node", "segment", F.lit("*").alias("wildcard"))
+            tree = (tree.withColumn("segment", segment).join(rare, ["node", "segment"], "left")
+                    .withColumn("node", F.concat_ws("/", "node", F.coalesce("wildcard", "segment")))
+                    .drop("segment", "wildcard"))
         counts = tree.groupBy("node").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"))
         smoothed = (F.col("k") + smoothing * F.col("share")) / (F.col("n") + smoothing)
         error = F.sqrt(smoothed * (1 - smoothed) / (F.col("n") + smoothing))
-        differs = (F.col("n") > 0) & ((F.abs(smoothed - F.col("share")) > min_difference * error) | F.lit(level == 0))
-        tree = (tree.join(counts, "node").withColumn("share", F.when(differs, smoothed).otherwise(F.col("share")))
-                .drop("n", "k").checkpoint())
-    return tree.select("host", "path", "node", "share")
+        differs = (F.abs(smoothed - F.col("share")) > min_difference * error) | F.lit(level == 0)
+        share = F.when(F.col("n") == 0, overall).when(differs, smoothed).otherwise(F.col("share"))
+        ended = segment.isNull()
+        tree = (tree.join(counts, "node").withColumns({
+            "share": F.when(ended, F.col("share")).otherwise(share),
+            "known": F.when(ended, F.col("known")).otherwise(F.col("n") > 0)}).drop("n", "k").checkpoint())
+    return tree.select("host", "path", "node", "share", "known")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, *, max_share: float = 0.7) -> DataFrame:
     """``page_id, host, path, rule, verdict, template, blocked_share`` of every page.
 
-    The longest rule that fits decides; elsewhere, a template is blocked if its
-    smoothed share of blocked pages exceeds ``max_share``.  A URL that is null or
+    The longest rule that fits decides; elsewhere, a template is blocked if its branch
+    has labels and its smoothed share of blocked pages exceeds ``max_share``.  A URL that is null or
     has no ``://`` has an empty host and path.  Other columns aren't read.
     """
     host, path = url_parts(F.col("url"))
     parsed = pages.select("page_id", once(F.struct(host.alias("host"), path.alias("path"))).alias("u")) \
         .select("page_id", "u.host", "u.path").withColumn("found", longest_rule(rules))
     templates = learn_templates(parsed.select("host", "path", (F.col("found.verdict") == "block").alias("blocked")))
-    learned = F.when(F.col("share") > max_share, "block").otherwise("allow")
+    learned = F.when(F.col("known") & (F.col("share") > max_share), "block").otherwise("allow")
     return parsed.join(templates, ["host", "path"]).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", learned).alias("verdict"),

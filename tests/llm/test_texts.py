@@ -88,6 +88,15 @@ def test_url_rules_and_templates(spark):
     assert got[7].verdict == "allow" and got[len(urls) - 1].verdict == "block"
 
 
+def test_labels_of_one_branch_do_not_block_another(spark):
+    urls = [f"http://{host}/{part}/{i}" for host, part, n in (
+        ("d.net", "es", 40), ("d.net", "en", 40), ("e.net", "fr", 40), ("f.org", "en", 5), ("a.com", "es", 9))
+        for i in range(n)] + ["http://d.net", "http://d.net/"] + [f"http://e.net/{i}/x" for i in range(50)]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    assert {r.path[:4] for r in rows.where("verdict = 'block'").collect()} == {"/es/", "/fr/"}
+    assert rows.where("rule is null").select("blocked_share").distinct().count() == 1
+
+
 def test_base_scores_equal_a_plain_sum_and_the_model_beats_them(spark, odd, sf_medium):
     tokens = lambda t: [w.lower() for w in WORD.findall(t or "")] + [None]
     counts = Counter(x for _, t in ODD for x in tokens(t))
