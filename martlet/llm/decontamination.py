@@ -2,10 +2,9 @@
 
 A mask over ``SPAN`` consecutive words hashes some of them and ignores the
 rest, so a substituted word at an ignored place doesn't hide a match.  Every
-position of every benchmark item is hashed under each mask; documents are hashed
-at every ``STRIDE``-th position, which still meets each shared run of
-``SPAN + STRIDE - 1`` words.  Equal hashes align a document with an item, and the
-words around the hit are then compared one by one.
+position of every benchmark item and of every document is hashed under each mask.
+Equal hashes align a document with an item, and the words around the hit are then
+compared one by one.
 
 Everything is built-in column functions.  The benchmark's hashes are broadcast
 in blocks of bounded size; a larger benchmark takes more passes.
@@ -25,7 +24,6 @@ from martlet.sources.tables import read_table
 #: 1: the word counts, 0: it is ignored.
 MASKS = ("11101101", "10110111")
 SPAN = len(MASKS[0])
-STRIDE = 4
 
 
 def _words(text: Column) -> Column:
@@ -35,10 +33,10 @@ def _words(text: Column) -> Column:
                     lambda word: word != "")
 
 
-def _with_seeds(rows: DataFrame, words: str, step: int) -> DataFrame:
-    """One row for each mask at every ``step``-th place ``at`` of a word array, with its ``seed``."""
+def _with_seeds(rows: DataFrame, words: str) -> DataFrame:
+    """One row for each mask at every place ``at`` of a word array, with its ``seed``."""
     last = F.size(words) - SPAN
-    places = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
+    places = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
 
     def seed(mask: str) -> Column:
         return F.xxhash64(F.lit(int(mask, 2)), *(F.col(words)[F.col("at") + j]
@@ -56,16 +54,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, window: int = 20, min_s
     item), a share of ``min_share`` stands at the same places in the document.
     Returns ``key, doc_id, item_ids, matched_words``, one row per contaminated
     document (``key`` is ``document_key``; exact repeats of a row share one).
-    Null texts and items of fewer than ``SPAN`` words match nothing; items of
-    under ``SPAN + STRIDE - 1`` words may be missed.  Other columns aren't read.
+    Null texts and items of fewer than ``SPAN`` words match nothing.  Other columns
+    aren't read.
     """
     checkpoint_root(docs.sparkSession)
-    seeds = (_with_seeds(benchmark.select("item_id", _words(F.col("text")).alias("item")), "item", 1)
+    seeds = (_with_seeds(benchmark.select("item_id", _words(F.col("text")).alias("item")), "item")
              .withColumnRenamed("at", "item_at").checkpoint())
     blocks = max(1, math.ceil(seeds.count() / max_broadcast_seeds))
     seeded = _with_seeds(docs.select(
         "doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"),
-        _words(F.col("text")).alias("words")), "words", STRIDE)
+        _words(F.col("text")).alias("words")), "words")
     found = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.col("seed"), F.lit(blocks)) == block)

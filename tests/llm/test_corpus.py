@@ -88,6 +88,18 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, odd):
     assert decontamination.drop_leaks(odd, benchmark).count() == len(ODD)
 
 
+def test_short_benchmark_passages_are_found_at_any_place(spark):
+    draw = random.Random(3)
+    item = words(draw, 15)
+    changed = [w if i not in (3, 11) else "other" for i, w in enumerate(item)]
+    docs = [(i, " ".join(words(draw, 20 + i) + passage + words(draw, 20)))
+            for i, passage in enumerate([changed] * 4 + [item[:8]] * 4)]
+    for item_words, wanted in ((item, {0, 1, 2, 3}), (item[:8], set(range(8)))):
+        found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                           spark.createDataFrame([(1, " ".join(item_words))], "item_id long, text string"))
+        assert {r.doc_id for r in found.collect()} == wanted
+
+
 def test_duplicate_classes_equal_brute_force(spark, odd):
     draw = random.Random(4)
     texts = []
