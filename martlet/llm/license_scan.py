@@ -39,6 +39,16 @@ NOTICES = (
              "gnu general public license version 3"),
     Template("gpl-2", "licensed under the gnu general public license version 2",
              "gnu general public license version 2"),
+    Template("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of "
+             "the gnu general public license as published by the free software foundation either "
+             "version 3 of the license or at your option any later version",
+             "gnu general public license as published by the free software foundation either "
+             "version 3 of the license"),
+    Template("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of "
+             "the gnu general public license as published by the free software foundation either "
+             "version 2 of the license or at your option any later version",
+             "gnu general public license as published by the free software foundation either "
+             "version 2 of the license"),
     Template("lgpl", "licensed under the gnu lesser general public license",
              "gnu lesser general public license"),
     Template("agpl", "licensed under the gnu affero general public license",

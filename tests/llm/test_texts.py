@@ -75,6 +75,17 @@ def test_license_phrases_equal_a_plain_search(spark):
     assert rows.where("doc_id = 5").first().labels == "gpl-3"
 
 
+def test_gpl_file_headers_are_named(spark):
+    header = """/* This program is free software{} you can redistribute it and/or modify
+     * it under the terms of the GNU {}General Public License as published by
+     * the Free Software Foundation{} either version {} of the License, or
+     * (at your option) any later version. */"""
+    texts = [header.format(":", "", ",", 3), header.format(";", "", ";", 2), header.format(":", "Affero ", ",", 3)]
+    rows = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.base_labels) for r in rows} == {0: ("gpl-3", ""), 1: ("gpl-2", ""), 2: ("agpl", "")}
+    assert {r.doc_id: r.score for r in rows}[0] == 1
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://a.com/x", "https://Example.COM/en/1", "https://www.example.com/en/1", "x://b.net/fr/1?q",
             "x://b.net", "no url", None, "http://c.org/a#b", "http://notexample.com/en/1"]
