@@ -39,6 +39,7 @@ _END = np.uint64(1)  # the token that ends a text, and so comes before the next
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLICE = 1 << 22  # bytes of text
 _SEGMENT = 1 << 25  # bytes of text for each segment, at most
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_BITS = 8  # of a hash that name its segment
 
 
@@ -119,6 +120,16 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _packed(token: np.ndarray) -> bytes:
+    """Small numbers compressed, their high bytes apart from the low ones."""
+    return pa.compress(token.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(data, size * 4, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _whole(column: pa.ChunkedArray, segment: int, bits: int) -> np.ndarray:
     """Pair hashes from their ``_short`` bytes."""
     short = _joined(column, np.uint8).reshape(-1, 5)
@@ -133,6 +144,17 @@ def _summed(h: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return h[begin], np.add.reduceat(n[order], begin) if len(begin) else n
 
 
+def _stored_alone(frame: DataFrame) -> DataFrame:
+    """``stored``, without the shuffle files it came from: these are as large as the texts."""
+    conf = frame.sparkSession.conf
+    before = conf.get(_CLEANUP, "false")
+    conf.set(_CLEANUP, "true")
+    try:
+        return stored(frame)
+    finally:
+        conf.set(_CLEANUP, before)
+
+
 def learn(docs: DataFrame, bits: int) -> DataFrame:
     """A model of the texts of ``docs`` in up to 2 ** ``bits`` segments.
 
@@ -159,7 +181,7 @@ def learn(docs: DataFrame, bits: int) -> DataFrame:
                          "filter": [held.tobytes()], "types": [len(word)], "tokens": [int(n.sum())]})
 
     counted = docs.select("text").mapInArrow(count, "segment long, word binary, n binary, pair binary, times binary")
-    return stored(counted.where((F.length("word") > 0) | (F.length("pair") > 0)).groupBy("segment").applyInArrow(
+    return _stored_alone(counted.where((F.length("word") > 0) | (F.length("pair") > 0)).groupBy("segment").applyInArrow(
         build, "segment long, word binary, n binary, filter binary, types long, tokens long"))
 
 
@@ -172,12 +194,12 @@ def _read(docs: DataFrame) -> DataFrame:
                 word, token = np.unique(_tokens(w), return_inverse=True)
                 ids = pa.ListArray.from_arrays(pa.array([0, w.rows], pa.int32()), batch.column(0).slice(w.first, w.rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), ids, pa.array([word.tobytes()]), pa.array([token.astype(np.int32).tobytes()])],
-                    ["slice", "doc_id", "word", "token"])
+                    [pa.array([number]), ids, pa.array([word.tobytes()]), pa.array([len(token)]),
+                     pa.array([_packed(token)])], ["slice", "doc_id", "word", "size", "token"])
                 number += 1
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "slice long, doc_id array<long>, word binary, token binary")
+        read, "slice long, doc_id array<long>, word binary, size long, token binary")
 
 
 def _look_up(slices: DataFrame, model: DataFrame, bits: int) -> DataFrame:
@@ -185,9 +207,10 @@ def _look_up(slices: DataFrame, model: DataFrame, bits: int) -> DataFrame:
     its words and pairs, all in the order of their hashes."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, word, token in zip(*(c.to_pylist() for c in batch.columns)):
+            for i in range(batch.num_rows):
+                number, word, size, token = (c[i].as_py() for c in batch.columns)
                 word = np.frombuffer(word, np.uint64)
-                pair = np.unique(_pairs(word[np.frombuffer(token, np.int32)]))
+                pair = np.unique(_pairs(word[_unpacked(token, size)]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, number)),
                      _dealt(word, _bounds(word, bits)), _dealt(_short(pair), _bounds(pair, bits))],
@@ -212,11 +235,11 @@ def _look_up(slices: DataFrame, model: DataFrame, bits: int) -> DataFrame:
                          "words": _dealt(read_levels(filled, word), words),
                          "pairs": _dealt(read_levels(filled, pair), pairs)})
 
-    asked = slices.select("slice", "word", "token").mapInArrow(
+    asked = slices.select("slice", "word", "size", "token").mapInArrow(
         ask, "segment long, slice long, word binary, pair binary") \
         .where((F.length("word") > 0) | (F.length("pair") > 0))
-    return asked.groupBy("segment").cogroup(model.groupBy("segment")).applyInArrow(
-        answer, "slice long, segment long, n binary, words binary, pairs binary")
+    return _stored_alone(asked.groupBy("segment").cogroup(model.groupBy("segment")).applyInArrow(
+        answer, "slice long, segment long, n binary, words binary, pairs binary"))
 
 
 def log_probabilities(word: np.ndarray, before: np.ndarray, pair: np.ndarray, tokens: int, types: int,
@@ -242,7 +265,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("segment")
-        token = _joined(texts["token"], np.int32)
+        token = _unpacked(texts["token"][0].as_py(), texts["size"][0].as_py())
         word = _joined(texts["word"], np.uint64)
         n = _joined(answers["n"], np.int64)[token]
         seen = count_of(_joined(answers["words"], np.uint8))[token]
