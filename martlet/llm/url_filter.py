@@ -63,7 +63,8 @@ def learn_templates(urls: DataFrame, *, depth: int = 3, max_children: int = 20,
     """``host``, ``path``, template (``node``), smoothed share of blocked pages and whether the
     template's own branch has labels (``known``), one row per distinct host and path.
 
-    ``urls`` has ``host``, ``path`` and ``blocked`` (null: not labelled).  Below a
+    ``urls`` has ``host``, ``path`` and ``blocked`` (null: not labelled).  Templates go
+    ``depth`` segments deep, and on while pages with and without labels share one.  Below a
     node, a segment is a wildcard if the node has over ``max_children`` children or
     under ``min_pages`` pages for each, unless the segment alone has ``min_pages`` pages
     and one in ``max_children`` of the node's.  A page belongs to the branch its path ends in; an
@@ -80,7 +81,8 @@ def learn_templates(urls: DataFrame, *, depth: int = 3, max_children: int = 20,
     overall = F.lit(tree.agg(F.sum("bad") / F.nullif(F.sum("labelled"), F.lit(0))).first()[0]).cast("double")
     overall = F.coalesce(overall, F.lit(0.5))
     tree = tree.withColumn("share", overall)
-    for level in range(depth + 1):
+    level, undecided = 0, True
+    while level <= depth or undecided:
         segment = F.get(segments, F.lit(level))
         if level:
             children = tree.groupBy("node", segment.alias("segment")).agg(F.sum("pages").alias("own"))
@@ -101,6 +103,12 @@ def learn_templates(urls: DataFrame, *, depth: int = 3, max_children: int = 20,
         tree = (tree.join(counts, "node").withColumns({
             "share": F.when(ended, F.col("share")).otherwise(share),
             "known": F.when(ended, F.col("known")).otherwise(F.col("n") > 0)}).drop("n", "k").checkpoint())
+        level += 1
+        if level > depth:
+            open_pages = F.col("labelled") < F.col("pages")
+            undecided = not tree.groupBy("node").agg(
+                F.sum("labelled").alias("n"), F.max(F.when(open_pages, F.size(segments))).alias("longest")) \
+                .where((F.col("n") > 0) & (F.col("longest") > level)).isEmpty()
     return tree.select("host", "path", "node", "share", "known")
 
 

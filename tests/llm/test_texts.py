@@ -108,6 +108,13 @@ def test_labels_of_one_branch_do_not_block_another(spark):
     assert rows.where("rule is null").select("blocked_share").distinct().count() == 1
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    urls = [f"http://g.org/a/b/c/d/{part}/{i}" for part in ("bad", "good") for i in range(40)]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+                                 [url_filter.Rule("block", "g.org", "/a/b/c/d/bad/")])
+    assert {r.page_id for r in rows.where("verdict = 'block'").collect()} == set(range(40))
+
+
 def test_base_scores_equal_a_plain_sum_and_the_model_beats_them(spark, odd, sf_medium):
     tokens = lambda t: [w.lower() for w in WORD.findall(t or "")] + [None]
     counts = Counter(x for _, t in ODD for x in tokens(t))
