@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.session import stored
+
 #: Words are runs of anything but blanks and line breaks.
 WORD = r"[^\x20\x09-\x0D]+"
 #: What stands between two words.
@@ -38,3 +40,14 @@ def document_key(doc_id: Column, text: Column) -> Column:
 def id_fold(doc_id: Column, folds: int) -> Column:
     """Stable fold 0..folds-1 of an id: CRC-32 of the id's text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
+
+
+def stored_alone(frame: DataFrame) -> DataFrame:
+    """``stored``, without the shuffle files it came from, which may be as large as the texts."""
+    conf, cleanup = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup, "false")
+    conf.set(cleanup, "true")
+    try:
+        return stored(frame)
+    finally:
+        conf.set(cleanup, before)
