@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.columns import stored_alone
-from martlet.llm.words import mixed
+from martlet.llm.words import mixed, run_starts
 from martlet.sources.tables import read_table
 
 LENGTH, ANCHOR = 100, 32
 #: Starts of strings that are hashed together; at most 1 << 24.
 BLOCK = 1 << 20
 #: Bytes of text whose transforms are merged together, on average.
-MERGED = 1 << 20
+MERGED = 1 << 17
 #: Stretches of one anchor beyond which its strings are compared as hashes, too.
 CROWDED = 4096
 #: Ends each transformed string; UTF-8 has no such byte.
@@ -150,15 +150,23 @@ def transform(data: np.ndarray, ends: np.ndarray, bucket: np.ndarray) -> tuple[n
     text[np.arange(len(data)) + np.repeat(np.arange(len(size)), size - 1)] = data
     ahead = np.arange(1, len(text) + 1)
     ahead[begin + size - 1] = begin  # a rotation goes on at its string's begin
-    rank, depth = text.astype(np.int64), 1
+    key, depth = text.astype(np.int64), 1
     while depth < 4:
-        rank, ahead, depth = rank << 8 * depth | rank[ahead], ahead[ahead], depth * 2
-    rank |= np.repeat(bucket, size) << 32
+        key, ahead, depth = key << 8 * depth | key[ahead], ahead[ahead], depth * 2
+    key |= np.repeat(bucket, size) << 32
+    # Ranks are places in the order; rotations that agree so far share the first one's.
+    rank, tied, places = np.empty(len(text), np.int64), np.arange(len(text)), np.arange(len(text))
     while True:
-        value, rank = np.unique(rank, return_inverse=True)
-        if len(value) == len(text) or depth > 2 * size.max():
+        order = np.argsort(key, kind="stable")
+        tied, first = tied[order], run_starts(key[order])
+        times = np.diff(np.r_[first, len(key)])
+        rank[tied] = np.repeat(places[first], times)
+        again = np.repeat(times > 1, times)
+        tied, places = tied[again], places[again]
+        if not len(tied) or depth > 2 * size.max():
             break
-        rank, ahead, depth = rank << 32 | rank[ahead], ahead[ahead], depth * 2
+        key = rank[tied] << 32 | rank[ahead[tied]]
+        ahead, depth = ahead[ahead], depth * 2
     order = np.argsort(rank, kind="stable")
     rank[order] = np.arange(len(text))
     before = np.arange(-1, len(text) - 1)
@@ -205,15 +213,19 @@ def interleave(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(shard, kind="stable")
         earlier[base + order] = np.arange(base, base + len(shard), dtype=np.int32)
         base += len(shard)
-    # Two symbols a step: rows are put in front of which the interleave so far stands.
-    pairs, two_earlier = symbols[earlier].astype(np.uint16) << 8 | symbols, earlier[earlier]
+    # Four symbols at a time come before the rows as interleaved so far.
+    word, back = symbols.astype(np.uint32), earlier
+    for bits in (8, 16):
+        word, back = word[back] << np.uint32(bits) | word, back[back]
+    values, word = np.unique(word, return_inverse=True)
+    word = word.astype(np.uint16 if len(values) <= 1 << 16 else np.uint32)
     merged, block = np.arange(len(symbols), dtype=np.int32), np.zeros(len(symbols), np.int32)
-    for _ in range(LENGTH // 2):
-        pair = pairs[merged]
-        order = np.argsort(pair, kind="stable")
-        pair, before = pair[order], block[order]
-        merged = two_earlier[merged[order]]
-        np.cumsum((pair[1:] != pair[:-1]) | (before[1:] != before[:-1]), out=block[1:])
+    for _ in range(LENGTH // 4):
+        put = word.take(merged)
+        order = np.argsort(put, kind="stable")
+        put, before = put.take(order), block.take(order)
+        merged = back.take(merged.take(order))
+        np.cumsum((put[1:] != put[:-1]) | (before[1:] != before[:-1]), out=block[1:])
     of_row = np.empty_like(block)
     of_row[merged] = block
     return of_row, earlier

@@ -26,7 +26,7 @@ SCALE = 1_000_000_000
 #: Added to each count, so that a term a source lacks has a share, too.
 PRIOR = 2
 #: Bytes of text that are split at once, and terms whose counts a task holds back.
-BLOCK, HELD = 1 << 22, 1 << 20
+BLOCK, HELD = 1 << 20, 1 << 19
 #: Counts that a task compares at once, on average: terms times sources.
 CELLS = 1 << 20
 
