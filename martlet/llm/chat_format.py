@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.subwords import encoding, read_ranks
+from martlet.llm.subwords import encode, read_ranks
 
 _MARKER = re.compile(r"<(?=/?(?:turn|role)>)")
 _TURN = re.compile(r"<turn>(.*?)</role>(.*?)</turn>\n", re.DOTALL)
@@ -105,7 +105,7 @@ def format_conversations(turns: DataFrame, *, budget: int = 1024, history: int =
     vocabulary = turns.sparkSession.sparkContext.broadcast(read_ranks(ranks))
 
     def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, open_one = encoding(vocabulary.value).encode_ordinary, None
+        size, open_one = lambda text: len(encode(vocabulary.value, text)), None
         names = [part.split()[0] for part in WINDOWS.split(", ")]
         for frame in frames:
             rows = []
@@ -114,7 +114,7 @@ def format_conversations(turns: DataFrame, *, budget: int = 1024, history: int =
                 if open_one is None or open_one.conv_id != conv_id:
                     rows += [open_one.row()] if open_one else []
                     open_one = _Conversation(conv_id, budget, history)
-                rows += open_one.add(role, text, len(encode(role)) + len(encode(text)) + 4)
+                rows += open_one.add(role, text, size(role) + size(text) + 4)
             yield pd.DataFrame(rows, columns=names)
         if open_one:
             yield pd.DataFrame([open_one.row()], columns=names)

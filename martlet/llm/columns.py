@@ -37,6 +37,11 @@ def document_key(doc_id: Column, text: Column) -> Column:
     return F.xxhash64(doc_id, text)
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns packed as ``row``, so that no name clashes with those of later steps."""
+    return F.struct(*(F.col(f"`{name}`") for name in rows.columns)).alias("row")
+
+
 def id_fold(doc_id: Column, folds: int) -> Column:
     """Stable fold 0..folds-1 of an id: CRC-32 of the id's text, modulo ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

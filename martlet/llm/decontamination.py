@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.columns import BETWEEN_PLAIN_WORDS, document_key, once
+from martlet.llm.columns import BETWEEN_PLAIN_WORDS, document_key, once, whole_row
 from martlet.session import checkpoint_root
 from martlet.sources.tables import read_table
 
@@ -95,10 +95,12 @@ def _around(window: int) -> Column:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones."""
-    leaks = find_leaks(docs, benchmark).select(F.col("key").alias("_leak"))
-    key = document_key(docs["doc_id"], docs["text"])
-    return docs.join(leaks, key == F.col("_leak"), "left_anti")
+    """``docs`` without the contaminated ones.
+
+    Null and empty texts stay.  All columns come back as they were, whatever their names.
+    """
+    rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), whole_row(docs))
+    return rows.join(find_leaks(docs, benchmark), "key", "left_anti").select("row.*")
 
 
 def benchmark_leaks_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.lineage.graph import connected_components
-from martlet.llm.columns import document_key
+from martlet.llm.columns import document_key, whole_row
 from martlet.llm.words import BLANK_BYTES, byte_codes, column_words, mixed, run_starts
 from martlet.session import run_folder, stored
 from martlet.sources.tables import read_table
@@ -36,6 +36,8 @@ REGISTERS = BANDS * ROWS
 LEADERS = (1, 8)
 #: A block's size on average: texts, and bytes of their shingles.
 BLOCK_TEXTS, BLOCK_BYTES = 512, 1 << 22
+#: Bytes of text that are signed together, and points that are drawn at once.
+SLICE, POINTS = 1 << 20, 1 << 20
 _CODES = byte_codes(BLANK_BYTES)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,7 +88,7 @@ def signatures(row: np.ndarray, shingle: np.ndarray, count: np.ndarray, rows: in
     live = np.arange(len(owner))
     while live.size:
         # Short texts need many points of each shingle; they are drawn in runs.
-        run = int(np.clip(np.median((until[owner[live]] - time[live]) * size[live]) / 2, 1, 64))
+        run = int(np.clip(np.median((until[owner[live]] - time[live]) * size[live]) / 2, 1, min(64, max(1, POINTS // live.size))))
         number = drawn[live, None] + np.arange(1, run + 1, dtype=np.uint64)
         first = mixed(seed[live, None] + number * _STEP)
         gaps = -np.log(_uniform(first)) / size[live, None]
@@ -121,7 +123,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Signatures and shingles; ``words`` is a hash of the whole sequence of words."""
     first_row = TaskContext.get().partitionId() << 33
     for batch in batches:
-        for w in column_words(batch.column(2), _CODES, 1 << 22):
+        for w in column_words(batch.column(2), _CODES, SLICE):
             row, shingle = shingles(w.hashes, w.row, w.rows)
             order = np.lexsort((shingle, row))
             row, shingle = row[order], shingle[order]
@@ -302,11 +304,14 @@ def _shingle_arrays(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class; of repeated rows, one."""
-    kept = duplicate_classes(docs).where("is_kept").select(F.col("key").alias("_kept"))
-    key = document_key(docs["doc_id"], docs["text"])
-    return (docs.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept"), "left_semi")
-            .dropDuplicates(["_key"]).drop("_key"))
+    """``docs`` with one document of each class; of repeated rows, one.
+
+    Null texts and texts without words stay.  All columns come back as they were,
+    whatever their names.
+    """
+    kept = duplicate_classes(docs).where("is_kept").select("key")
+    rows = docs.select(document_key(F.col("doc_id"), F.col("text")).alias("key"), whole_row(docs))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def duplicate_classes_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.subwords import encoding, read_ranks
+from martlet.llm.subwords import encode, read_ranks
 from martlet.sources.tables import read_table
 
 END_ID = 1
@@ -124,13 +124,11 @@ def pack_documents(docs: DataFrame, *, capacity: int = 2048, most: int = 512, gr
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary.value).encode_to_numpy
-
         def encoded():
             for batch in batches:
                 for row in range(batch.num_rows):
                     text = batch.column(1)[row].as_py() or ""
-                    yield batch.column(0)[row].as_py(), np.append(encode(text), np.uint32(END_ID))
+                    yield batch.column(0)[row].as_py(), np.append(encode(vocabulary.value, text), np.uint32(END_ID))
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             kinds = [pa.binary() if c == "ids" else pa.int64() for c in _COLUMNS]

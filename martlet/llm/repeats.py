@@ -300,18 +300,19 @@ def find_repeats(texts: DataFrame) -> DataFrame:
     ``texts`` has ``doc_id, check, text``.  Earlier means a smaller ``doc_id`` (null is
     the smallest, ``check`` decides between equal ones) or an earlier start.
     """
-    common = (texts.mapInArrow(partial(_cut, only_anchors=True), "anchor long")
-              .groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"))
+    # What is joined is stored first: then a join of its own stage can split frequent keys.
+    common = stored_alone(texts.mapInArrow(partial(_cut, only_anchors=True), "anchor long")
+                          .groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("anchor"))
     pieces = stored_alone(texts.mapInArrow(_cut, PIECES).join(common, "anchor"))
     firsts = stored_alone(_first(pieces))
-    shared = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1")
+    shared = stored_alone(firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1"))
     wanted = stored_alone(firsts.join(shared, "anchor").select(
         "first.doc_id", "first.check", "anchor", "first.start", "n", (F.col("stretches") > CROWDED).alias("crowded")))
     merged, crowded = (wanted.where(F.col("crowded") == x).drop("crowded") for x in (False, True))
     buckets = (merged.agg(F.sum(F.col("n") + LENGTH)).first()[0] or 0) // MERGED + 1
     shards = stored_alone(_joined(texts, merged).mapInArrow(partial(_transform, buckets=buckets), SHARD))
     singles = stored_alone(_joined(texts, crowded).mapInArrow(_cut_singly, PIECES))
-    return (_later(pieces, firsts).unionByName(_later(singles, _first(singles)))
+    return (_later(pieces, firsts).unionByName(_later(singles, stored_alone(_first(singles))))
             .unionByName(shards.groupBy("bucket").applyInArrow(_merge, SPANS)))
 
 

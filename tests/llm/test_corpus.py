@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from martlet.llm import chat_format, decontamination, near_duplicates, packing, sharding
+from martlet.llm import chat_format, decontamination, near_duplicates, packing, sharding, subwords
 from tests.llm.conftest import ODD
 
 
@@ -47,6 +47,26 @@ def test_packed_pieces_give_every_text_back(spark, odd, sf_small):
         assert [at for at, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+def test_ids_are_those_of_the_tokenizer_on_marks_and_long_runs():
+    """Made-up texts that a plain search for word parts would split wrongly or fail on."""
+    ranks = subwords.read_ranks()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    blanks = " " * 2_000_000
+    for text in ("a <|endoftext|> b<|endoftext|>", blanks, f"x{blanks}hello", "\n" * 2_000_000 + "a",
+                 f"a \n\t{blanks}\n<|endoftext|> {blanks}\u3000é", "-" * 300_000):
+        assert subwords.encode(ranks, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_stages_leave_columns_alone(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(60)
+    for name in ("_key", "_kept", "_leak", "_language", "language", "row", "a.b"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id")))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, sf_small)
+        assert left.columns == docs.columns
+        assert 0 < left.where("`a.b` = concat('a.b', doc_id) and _kept = concat('_kept', doc_id)").count() == left.count()
+
+
 def test_windows_are_near_equal_and_rise_in_number():
     draw = random.Random(1)
     sizes = [draw.randint(1, 512) for _ in range(600)]
