@@ -15,33 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import decontamination, language_id, near_duplicates, packing, quality_rules
+from martlet.llm.columns import whole_row
 from martlet.session import build_session, run_folder
 from martlet.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents of no known language: those without text or letters."""
-    found = language_id.identify(docs, language_id.fit(docs), into="_language")
-    return found.where(F.col("_language.lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    """Drop documents of no known language: null texts and those without letters.
+
+    As in every stage but the last, all columns come back as they were, whatever
+    their names.
+    """
+    found = language_id.identify(docs.select(whole_row(docs), "text"), language_id.fit(docs))
+    return found.where(F.col("language.lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that a rule learned from the quality labels rejects."""
+    """Drop documents that a rule learned from the quality labels rejects.
+
+    Null and empty texts are judged as texts without words.
+    """
     return quality_rules.keep_good(docs, quality_rules.fit(docs, read_table(spark, base_dir, "labels")))
 
 
 def without_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of copies and near copies; texts without words all stay."""
     return near_duplicates.keep_one_of_each(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage; null and empty texts stay."""
     return decontamination.drop_leaks(docs, read_table(spark, base_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; a null or empty text is its end mark."""
     return packing.pack_documents(docs)
 
 
