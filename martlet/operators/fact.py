@@ -43,11 +43,11 @@ def customer_orders(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
     (order_id, customer_id, order_date, status) with nulls grouped together;
     the groups left-join customer rows, so the customer columns (including
     ``customer_id``) come from the customer side and are null without a match.
+    ``order_id`` is that of the lines.
     """
     per_order = _line_totals(lines.select("order_id", "price", "quantity"))
     details = (
-        orders.select("order_id", "customer_id", "order_date", "status")
-        .join(per_order, "order_id", "inner")
+        per_order.join(orders.select("order_id", "customer_id", "order_date", "status"), "order_id", "inner")
         .groupBy("order_id", "customer_id", "order_date", "status")
         .agg(F.sum("amount").alias("total_order_amount"),
              F.sum("units").alias("total_items_count"))
