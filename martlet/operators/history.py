@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.exprs import MICROS_PER_DAY, date_midnight_micros, line_amount, status_clean
+from martlet.operators.current import order_lines_dedup
+
 CUSTOMER_VALUES = ["customer_name", "email", "signup_date"]
 
 
@@ -28,3 +33,36 @@ def customer_history(customers: DataFrame) -> DataFrame:
         "customer_id", F.row_number().over(by_time).alias("version"), "now.*",
         F.col("ingested_at").alias("valid_from"), until.alias("valid_to"),
         until.isNull().alias("is_current"), changed.alias("changed_columns"))
+
+
+def daily_revenue_restatement(orders: DataFrame, lines: DataFrame,
+                              days_after: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+    """Completed orders and revenue of each day as known some days later, and as known now.
+
+    A report made ``days_after`` a day sees only what was delivered before that day's
+    midnight (UTC): orders with the status and date that they had then, and the lines that had
+    come in.  Each version of an order knows how long it was the newest, so all reports
+    come from one pass instead of a rebuild for each.
+    """
+    at = orders.groupBy("order_id", "ingested_at").agg(F.max(F.struct("status", "customer_id", "order_date")).alias("now"))
+    until = F.lead("ingested_at").over(Window.partitionBy("order_id").orderBy("ingested_at"))
+    versions = at.select("order_id", "now.order_date", "now.status", F.unix_micros("ingested_at").alias("since"),
+                         F.unix_micros(until).alias("until"))
+    # A report without a number of days is today's: nothing is later than its limit.
+    days = F.explode(F.array(*map(F.lit, days_after), F.lit(None)))
+    limit = F.coalesce(date_midnight_micros("order_date") + F.col("days_after") * MICROS_PER_DAY, F.lit(2**63 - 1))
+    reports = (versions.where((status_clean() == "completed") & F.col("order_date").isNotNull())
+               .withColumn("days_after", days).withColumn("limit", limit)
+               .where("since < limit AND coalesce(until >= limit, true)").select("order_id", "order_date", "days_after", "limit"))
+    amounts = order_lines_dedup(lines).select("order_id", line_amount().alias("amount"),
+                                              F.unix_micros("ingested_at").alias("delivered"))
+    per_day = (reports.join(amounts, "order_id").where("delivered < limit")
+               .groupBy("order_id", "order_date", "days_after").agg(F.sum("amount").alias("amount"))
+               .groupBy("order_date", "days_after").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("revenue")))
+    named = lambda kind: (F.col("orders").alias(f"{kind}_orders"), F.col("revenue").alias(f"{kind}_revenue"))
+    return (orders.where("order_date IS NOT NULL").select("order_date").distinct()
+            .withColumn("days_after", F.explode(F.array(*map(F.lit, days_after))))
+            .join(per_day.select("order_date", "days_after", *named("reported")), ["order_date", "days_after"], "left")
+            .join(per_day.where("days_after IS NULL").select("order_date", *named("final")), "order_date", "left")
+            .select("order_date", "days_after", *(F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in (
+                ("reported_orders", "long"), ("reported_revenue", "double"), ("final_orders", "long"), ("final_revenue", "double")))))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.lineage import graph, parse, runs
+from martlet.lineage import graph, parse, provenance, runs
 from martlet.sources import tables, warehouse
 
 
@@ -62,6 +62,21 @@ def table_lineage_closure_job(spark: SparkSession, base_dir: str,
     return graph.table_lineage_closure(_events(spark, base_dir), direction)
 
 
+def lineage_edge_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each lineage edge of a job appeared and disappeared."""
+    return provenance.lineage_edge_history(_events(spark, base_dir))
+
+
+def run_provenance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All earlier runs that each completed run's data came from."""
+    return provenance.run_provenance(_events(spark, base_dir))
+
+
+def run_delay_chain_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which earlier runs held each completed run up."""
+    return provenance.run_delay_chain(_events(spark, base_dir))
+
+
 def column_lineage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.column_lineage(_events(spark, base_dir))
 

@@ -15,7 +15,7 @@ from martlet.operators import approx, baskets, churn, predict
 from martlet.operators import customers as cust
 from martlet.operators import marts, quality, sales
 from martlet.operators.fact import customer_orders as raw_customer_orders
-from martlet.operators.history import customer_history
+from martlet.operators.history import customer_history, daily_revenue_restatement
 from martlet.plans.inputs import clean_fact, customers_current, order_lines_dedup, orders_current
 from martlet.sources import tables, warehouse
 
@@ -75,6 +75,11 @@ def daily_sales_by_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.daily_sales_by_status(clean_fact(spark, base_dir))
 
 
+def daily_revenue_restatement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each day's completed revenue as first reported, some days later, and now."""
+    return daily_revenue_restatement(tables.shop_orders(spark, base_dir), tables.shop_order_lines(spark, base_dir))
+
+
 def revenue_pareto_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.revenue_pareto(clean_fact(spark, base_dir))
 
