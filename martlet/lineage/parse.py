@@ -9,6 +9,9 @@ instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +25,7 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # ISO-8601 date-time with a 'Z' or numeric offset; up to microseconds.
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 _TIME_PATTERNS = tuple(f"yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]{zone}" for zone in ("XXX", "XX", "X"))
-# Types of well-shaped lists, as schema_of_variant writes them; VOID: no elements.
-_DATASETS = (r"^ARRAY<(VOID|OBJECT<fields: ARRAY<(VOID|OBJECT<name: STRING, type: STRING>)>, "
-             r"name: STRING, namespace: STRING>)>$")
-_COLUMN_MAP = (r"^ARRAY<(VOID|OBJECT<dst_column: STRING, dst_dataset: STRING, dst_namespace: STRING, "
-               r"src_column: STRING, src_dataset: STRING, src_namespace: STRING>)>$")
+COLUMN_ENDS = ("src_namespace", "src_dataset", "src_column", "dst_namespace", "dst_dataset", "dst_column")
 # A key that follows the payload when it is checked for trailing text.
 _AFTER = "after the payload"
 
@@ -59,17 +58,29 @@ def _whole(payload: Column) -> Column:
         & F.coalesce(F.size(F.json_object_keys(around)) == 2, F.lit(False))
 
 
-def _array(v: Column, path: str, type_name: str, shape: str) -> tuple[Column, Column]:
-    """(value, ok): absent means empty; otherwise it must be an array whose
-    elements all have the fields of ``type_name``, with values of their types."""
-    raw = F.variant_get(v, path, "variant")
-    absent = raw.isNull()
-    cast = F.try_variant_get(v, path, type_name)
-    names = [part.split(":")[0] for part in type_name[len("array<struct<"):].split(",")[:2]]
-    shaped = F.schema_of_variant(raw).rlike(shape) & cast.isNotNull() & ~F.exists(
-        cast, lambda x: x.isNull() | x[names[0]].isNull() | x[names[1]].isNull())
-    value = F.when(absent, F.array().cast(type_name)).otherwise(cast)
-    return value, absent | F.coalesce(shaped, F.lit(False))
+def _all_strings(v: Column, names: Sequence[str]) -> Column:
+    """Whether ``v`` is an object in which all of ``names`` are strings."""
+    return reduce(Column.__and__, (_is_string(v, f"$.{name}") for name in names))
+
+
+def _each(v: Column, path: str, right: Callable[[Column], Column]) -> Column:
+    """Whether there is an array at ``path`` whose elements are all ``right``, each judged by itself."""
+    elements = F.try_variant_get(v, path, "array<variant>")
+    return F.coalesce(_kind(v, path).startswith("ARRAY") & F.forall(elements, right), F.lit(False))
+
+
+def _is_dataset(v: Column) -> Column:
+    return _all_strings(v, ("namespace", "name")) & _each(v, "$.fields", lambda f: _all_strings(f, ("name", "type")))
+
+
+def _array(v: Column, path: str, type_name: str, right: Callable[[Column], Column]) -> tuple[Column, Column]:
+    """(value, ok): absent means empty; otherwise it must be an array of ``right`` elements.
+
+    Keys that ``type_name`` lacks are ignored.
+    """
+    absent = F.variant_get(v, path, "variant").isNull()
+    value = F.when(absent, F.array().cast(type_name)).otherwise(F.try_variant_get(v, path, type_name))
+    return value, absent | _each(v, path, right)
 
 
 def parse_events(feed: DataFrame, payload: str = "payload") -> DataFrame:
@@ -81,9 +92,10 @@ def parse_events(feed: DataFrame, payload: str = "payload") -> DataFrame:
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     time_text = F.variant_get(v, "$.event_time", "string")
     event_time = _instant(time_text)
-    inputs, inputs_ok = _array(v, "$.inputs", DATASET_ARRAY, _DATASETS)
-    outputs, outputs_ok = _array(v, "$.outputs", DATASET_ARRAY, _DATASETS)
-    column_map, map_ok = _array(v, "$.column_map", COLUMN_MAP_ARRAY, _COLUMN_MAP)
+    inputs, inputs_ok = _array(v, "$.inputs", DATASET_ARRAY, _is_dataset)
+    outputs, outputs_ok = _array(v, "$.outputs", DATASET_ARRAY, _is_dataset)
+    column_map, map_ok = _array(v, "$.column_map", COLUMN_MAP_ARRAY,
+                                lambda edge: _all_strings(edge, COLUMN_ENDS))
     rc_kind = _kind(v, "$.row_count")
     rc_ok = rc_kind.isNull() | (rc_kind == "VOID") | rc_kind.isin(*INTEGER_TYPES)
     event_type = F.variant_get(v, "$.event_type", "string")

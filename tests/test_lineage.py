@@ -119,6 +119,29 @@ def test_deliveries_of_the_wrong_shape_are_corrupt(spark):
     assert got == {i: "r" if i < len(right) else None for i in range(len(right + wrong))}
 
 
+def test_each_element_of_a_delivery_is_judged_by_itself(spark):
+    import json
+
+    from martlet.lineage.parse import lineage_event_parse
+
+    event = {"run_id": "r", "event_type": "START", "event_time": "2025-01-01T00:00:00Z", "job_namespace": "n", "job_name": "j"}
+    field = {"name": "c", "type": "int"}
+    dataset = {"namespace": "n", "name": "a", "fields": [field]}
+    edge = {k: "x" for k in ("src_namespace", "src_dataset", "src_column", "dst_namespace", "dst_dataset", "dst_column")}
+    right = [{"inputs": [dataset | {"owner": "me"}]}, {"outputs": [dataset | {"fields": [field | {"note": 1}, field]}]},
+             {"column_map": [edge | {"how": "copied"}, edge]}, {"inputs": [dataset | {"fields": []}, dataset]}, {"more": [1]}]
+    wrong = [("column_map", edge, edge | {"dst_column": None}), ("column_map", edge, {}), ("inputs", dataset, None),
+             ("inputs", dataset, dataset | {"fields": [field | {"name": None}]}), ("inputs", dataset, "a"),
+             ("outputs", dataset, {"namespace": "n", "name": "a"}), ("inputs", dataset, dataset | {"fields": [field, 1]})]
+    cases = right + [{part: [bad]} for part, _, bad in wrong] + [{part: [good, bad]} for part, good, bad in wrong] \
+        + [{part: [bad, good]} for part, good, bad in wrong]
+    feed = spark.createDataFrame([(i, None, json.dumps(event | case)) for i, case in enumerate(cases)],
+                                 "feed_seq long, received_at timestamp, payload string")
+    got = {r.feed_seq: r for r in lineage_event_parse(feed).collect()}
+    assert [i for i in got if got[i].corrupt_record is None] == list(range(len(right)))
+    assert [tuple(f) for f in got[1].outputs[0].fields] == [("c", "int")] * 2 and len(got[2].column_map) == 2
+
+
 def test_components_of_a_long_chain(spark):
     from martlet.lineage.graph import connected_components
 
