@@ -76,8 +76,10 @@ class _Walk:
     def _input_name(self, alias: JavaObject) -> str | None:
         parts = [*_each(alias.identifier().qualifier()), alias.identifier().name()]
         name = ".".join(parts[1:] if parts[0] == "spark_catalog" else parts)
-        return name if name in self.datasets or not alias.child().children().size() and \
-            alias.child().nodeName() not in ("LocalRelation", "OneRowRelation", "CTERelationRef") else None
+        below = alias.child()
+        is_input = not below.isTempView() if below.nodeName() == "View" else not below.children().size() and \
+            below.nodeName() not in ("LocalRelation", "OneRowRelation", "CTERelationRef")
+        return name if name in self.datasets or is_input else None
 
     def _output(self, plan: JavaObject) -> list[set[Source]]:
         return [self.sources[column.exprId().id()] for column in _each(plan.output())]

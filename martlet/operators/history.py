@@ -66,3 +66,17 @@ def daily_revenue_restatement(orders: DataFrame, lines: DataFrame,
             .join(per_day.where("days_after IS NULL").select("order_date", *named("final")), "order_date", "left")
             .select("order_date", "days_after", *(F.coalesce(c, F.lit(0).cast(kind)).alias(c) for c, kind in (
                 ("reported_orders", "long"), ("reported_revenue", "double"), ("final_orders", "long"), ("final_revenue", "double")))))
+
+
+def table_changes(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
+    """One row: how many rows ``new`` has, and how many it adds, changes and removes against ``old``.
+
+    Rows are matched by ``key``, which both hold once; nulls are equal.  Without ``old``, all is added.
+    """
+    packed = lambda rows, name: rows.select(F.col(key).alias(name), F.struct(*new.columns).alias(f"{name}_row"))
+    old = new.limit(0) if old is None else old
+    both = packed(old, "old").join(packed(new, "new"), F.col("old").eqNullSafe(F.col("new")), "full")
+    was, stays = F.col("old_row").isNotNull(), F.col("new_row").isNotNull()
+    return both.agg(F.count_if(stays).alias("rows_total"), F.count_if(~was).alias("rows_added"),
+                    F.count_if(was & stays & (F.col("old_row") != F.col("new_row"))).alias("rows_changed"),
+                    F.count_if(~stays).alias("rows_removed"))

@@ -33,6 +33,14 @@ def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
     return system.exists(place) and (not folder or system.getFileStatus(place).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in folder ``path``; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [found.getPath().getName() for found in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)]
+
+
 def shop_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SHOP_CUSTOMERS)
 

@@ -1,12 +1,11 @@
 """Warehouse tables: layered, atomically replaced, readable while rebuilt.
 
-A table is stored as Parquet in a fresh, versioned folder below the session's
-warehouse and registered in the catalog as an external table.  Replacing a
-table writes the whole new version first; only when that write has committed
-does the catalog entry switch to it.  A write that raises therefore leaves the
-previous version registered and readable, and readers never see a half-written
-table.  Old versions are left in place for time travel and for readers that are
-still scanning them; removing them is a retention task for the operator.
+A table is stored as Parquet in a fresh folder below the session's warehouse for each
+version, and each version is a catalog table of its own.  The table's name is a view of
+the newest one.  A new version is written whole before the view switches to it, in one
+catalog step, so readers never see a half-written table and a failed write changes
+nothing.  Older versions stay readable by number; removing them is a retention
+task for the operator.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martlet.session import unique_suffix, warehouse_root
 
@@ -40,47 +40,55 @@ def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
     return spark.catalog.tableExists(f"{layer}.{name}")
 
 
-def _register(spark: SparkSession, layer: str, name: str, location: str,
-              partition_by: Sequence[str] | None) -> None:
-    spark.catalog.createTable(f"{layer}.{name}", path=location, source="parquet")
+def _register(spark: SparkSession, layer: str, name: str, location: str, schema: StructType,
+              partition_by: Sequence[str] = ()) -> None:
+    """Enter the files at ``location`` as table ``layer.name``."""
+    columns = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {qualified(layer, name)} ({columns}) USING parquet {parts} LOCATION '{location}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {qualified(layer, name)} RECOVER PARTITIONS")
 
 
+def _version_name(name: str, version: int | str) -> str:
+    return f"{name}__v{version}"
+
+
+def table_versions(spark: SparkSession, name: str, layer: str | None = None) -> list[int]:
+    """Numbers of the complete versions of a table, oldest first."""
+    start = _version_name(name, "").lower()
+    found = spark.sql(f"SHOW TABLES IN `{layer_name(spark, layer)}` LIKE '{start}*'").collect()
+    numbers = (row["tableName"].removeprefix(start) for row in found)
+    return sorted(int(n) for n in numbers if n.isdigit())
+
+
+def read_version(spark: SparkSession, name: str, version: int, layer: str | None = None) -> DataFrame:
+    """The table as it was written the ``version``-th time."""
+    return spark.table(f"{layer_name(spark, layer)}.{_version_name(name, version)}")
+
+
 def write_table(df: DataFrame, name: str, layer: str | None = None,
                 partition_by: Sequence[str] | None = None) -> str:
     """Replace table ``layer.name`` with ``df``; return the qualified name.
 
-    The rows are written to a new folder first, so a failing write keeps the old
-    table.  A table with the same columns is then pointed to the new folder in one
-    catalog step.  Other columns, or partitions, take a new entry that is renamed
-    into place.
+    The rows are written to a new folder and entered as the next version first.  Then
+    ``layer.name``, a view of the newest version, is pointed to it.  That is one
+    catalog step, whatever the columns and partitions, so readers see the old table or
+    the new one, and a write that fails anywhere changes nothing.
     """
     spark = df.sparkSession
     db = ensure_layer(spark, layer)
-    suffix = unique_suffix()
-    location = f"{warehouse_root(spark)}/{db}.db/{name}/v_{suffix}"
+    location = f"{warehouse_root(spark)}/{db}.db/{name}/v_{unique_suffix()}"
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)
-
-    if (not partition_by and table_exists(spark, db, name)
-            and spark.table(f"{db}.{name}").schema.simpleString() == df.schema.simpleString()):
-        # One catalog step: readers see the old rows or the new ones.
-        spark.sql(f"ALTER TABLE {qualified(db, name)} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(f"{db}.{name}")
-        return f"{db}.{name}"
-    staged = f"{name}__staged_{suffix}"
-    _register(spark, db, staged, location, partition_by)
-    if table_exists(spark, db, name):
-        retired = f"{name}__retired_{suffix}"
-        spark.sql(f"ALTER TABLE {qualified(db, name)} RENAME TO {qualified(db, retired)}")
-        spark.sql(f"ALTER TABLE {qualified(db, staged)} RENAME TO {qualified(db, name)}")
-        # External table: dropping the entry keeps the retired files.
-        spark.sql(f"DROP TABLE {qualified(db, retired)}")
-    else:
-        spark.sql(f"ALTER TABLE {qualified(db, staged)} RENAME TO {qualified(db, name)}")
+    version = _version_name(name, max(table_versions(spark, name, db), default=0) + 1)
+    _register(spark, db, version, location, df.schema, partition_by or ())
+    if table_exists(spark, db, name) and spark.catalog.getTable(f"{db}.{name}").tableType != "VIEW":
+        # Written before tables had versions, or appended to.
+        spark.sql(f"ALTER TABLE {qualified(db, name)} RENAME TO {qualified(db, _version_name(name, 'unnumbered'))}")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(db, name)} AS SELECT * FROM {qualified(db, version)}")
     return f"{db}.{name}"
 
 
@@ -99,7 +107,7 @@ def append_table(df: DataFrame, name: str, layer: str | None = None) -> str:
     else:
         location = f"{warehouse_root(spark)}/{db}.db/{name}/log_{unique_suffix()}"
         df.write.format("parquet").mode("errorifexists").save(location)
-        _register(spark, db, name, location, None)
+        _register(spark, db, name, location, df.schema)
     return f"{db}.{name}"
 
 

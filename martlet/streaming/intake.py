@@ -1,8 +1,8 @@
 """Streaming intake jobs: keep current-state tables up to date from deliveries.
 
 Each job reads a delivery table as a file stream, reduces every micro-batch to
-mergeable per-key state and upserts it into a bucketed state table
-(:class:`martlet.streaming.upsert.BucketedUpsert`).  Because the merges are
+mergeable per-key state and adds it to a keyed state table
+(:class:`martlet.streaming.upsert.KeyedState`).  Because the merges are
 max/min/sum/union, late and out-of-order deliveries are applied whenever they
 arrive and nothing is dropped for lateness; the final table equals the batch
 merge over the same rows.
@@ -18,7 +18,7 @@ from martlet.lineage.parse import parse_events
 from martlet.operators.current import CUSTOMER_VERSION, ORDER_VERSION
 from martlet.session import run_folder
 from martlet.sources import tables
-from martlet.streaming.upsert import BucketedUpsert
+from martlet.streaming.upsert import KeyedState
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
@@ -39,7 +39,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     return reader.parquet(base_dir)
 
 
-def run_stream(spark: SparkSession, base_dir: str, table: str, sink: BucketedUpsert,
+def run_stream(spark: SparkSession, base_dir: str, table: str, sink: KeyedState,
                name: str, checkpoint: str | None = None) -> None:
     """Drive a table's file stream through ``sink`` until all available input is done.
 
@@ -74,8 +74,8 @@ def orders_from_state(state: DataFrame) -> DataFrame:
 def streaming_order_intake_job(spark: SparkSession, base_dir: str,
                                state_path: str | None = None) -> DataFrame:
     """Current orders maintained from the order deliveries read as a stream."""
-    sink = BucketedUpsert(state_path or run_folder(spark, "state", "current_orders"),
-                          "order_id", order_state, merge_order_state)
+    sink = KeyedState(state_path or run_folder(spark, "state", "current_orders"),
+                      order_state, merge_order_state)
     run_stream(spark, base_dir, tables.SHOP_ORDERS, sink, "order_intake")
     return orders_from_state(sink.read(spark))
 
@@ -85,13 +85,13 @@ def streaming_order_intake_job(spark: SparkSession, base_dir: str,
 def customer_state(batch: DataFrame) -> DataFrame:
     rows = batch.select("customer_id", F.struct(*CUSTOMER_VERSION).alias("row"))
     return rows.groupBy("customer_id").agg(
-        F.max("row").alias("v"), F.array_distinct(F.collect_list("row")).alias("rows"),
+        F.max("row").alias("v"), F.collect_set("row").alias("rows"),
         F.min("row.ingested_at").alias("first_ingested_at"))
 
 
 def merge_customer_state(states: DataFrame) -> DataFrame:
     return states.groupBy("customer_id").agg(
-        F.max("v").alias("v"), F.array_distinct(F.flatten(F.collect_list("rows"))).alias("rows"),
+        F.max("v").alias("v"), F.array_distinct(F.flatten(F.collect_set("rows"))).alias("rows"),
         F.min("first_ingested_at").alias("first_ingested_at"))
 
 
@@ -108,8 +108,8 @@ def streaming_customer_upsert_job(spark: SparkSession, base_dir: str,
     A customer's distinct versions are kept as a set in its state row (a
     customer has few versions), so exact repeats never count twice.
     """
-    sink = BucketedUpsert(state_path or run_folder(spark, "state", "current_customers"),
-                          "customer_id", customer_state, merge_customer_state)
+    sink = KeyedState(state_path or run_folder(spark, "state", "current_customers"),
+                      customer_state, merge_customer_state)
     run_stream(spark, base_dir, tables.SHOP_CUSTOMERS, sink,
                "customer_upsert")
     return customers_from_state(sink.read(spark))
@@ -149,8 +149,8 @@ def streaming_hourly_product_sales_job(spark: SparkSession, base_dir: str,
     Each line id is kept once with its earliest delivery, so a repeated line
     never counts twice and a late line lands in its own hour.
     """
-    sink = BucketedUpsert(state_path or run_folder(spark, "state", "line_first_delivery"),
-                          "item_id", line_state, merge_line_state)
+    sink = KeyedState(state_path or run_folder(spark, "state", "line_first_delivery"),
+                      line_state, merge_line_state)
     run_stream(spark, base_dir, tables.SHOP_ORDER_LINES, sink,
                "hourly_product_sales")
     return hourly_from_line_state(sink.read(spark))
@@ -189,8 +189,8 @@ def runs_from_state(state: DataFrame) -> DataFrame:
 def streaming_run_state_job(spark: SparkSession, base_dir: str,
                             state_path: str | None = None) -> DataFrame:
     """Live run states from the raw event feed read as a stream."""
-    sink = BucketedUpsert(state_path or run_folder(spark, "state", "run_state"),
-                          "run_id", run_state, merge_run_state)
+    sink = KeyedState(state_path or run_folder(spark, "state", "run_state"),
+                      run_state, merge_run_state)
     run_stream(spark, base_dir, tables.EVENT_FEED, sink, "run_state")
     return runs_from_state(sink.read(spark))
 
@@ -215,8 +215,8 @@ def streaming_failed_run_alerts_job(spark: SparkSession, base_dir: str,
     Alerts are keyed by run_id, so a redelivered FAIL event updates nothing
     and raises no second alert, also across restarts.
     """
-    sink = BucketedUpsert(state_path or run_folder(spark, "state", "failed_run_alerts"),
-                          "run_id", alert_state, merge_alert_state)
+    sink = KeyedState(state_path or run_folder(spark, "state", "failed_run_alerts"),
+                      alert_state, merge_alert_state)
     run_stream(spark, base_dir, tables.EVENT_FEED, sink, "failed_run_alerts")
     s = sink.read(spark)
     return s.select("run_id", "first_fail.job_namespace", "first_fail.job_name",

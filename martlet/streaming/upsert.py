@@ -1,79 +1,67 @@
-"""An idempotent keyed upsert sink for ``foreachBatch``.
+"""A keyed state table for ``foreachBatch`` that a crash at any point leaves right.
 
-The target table is Parquet partitioned by a hash bucket of the key.  Each
-micro-batch is first reduced to one mergeable state row per key; only the
-buckets the batch touches are read, merged with the batch and rewritten with
-dynamic partition overwrite, so the cost of a batch follows its size, not the
-table's.  Every row of a rewritten bucket records the batch id that wrote it:
-when a batch is replayed after a failure (Structured Streaming replays the
-same offsets), buckets that already carry that id are skipped, which makes the
-sink exactly-once per key.
+Each micro-batch is reduced to one mergeable state row per key and written to a folder
+of its own, so a batch costs what it holds, whatever the table's size.  Readers merge
+the folders.  A replayed batch (Structured Streaming replays the same offsets under the
+same number) replaces its own folder; one that was cut off lacks Spark's success mark and
+isn't read.  Now and then all folders so far are merged into a new one.  Old folders are left
+in place, as a reader may still be using them.
 
-The merge must be commutative and associative over state rows (min, max,
-sums of counts, set unions), so the result does not depend on arrival order
-or micro-batch boundaries.
+The merge must be commutative and associative over state rows (min, max, sums of
+counts, set unions), so the result does not depend on arrival order or on how
+the input is cut into batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martlet.session import checkpoint_root
-from martlet.sources.tables import path_exists
+from martlet.sources.tables import folder_names, path_exists
 
-BUCKET = "_bucket"
-BATCH = "_batch"
+_BATCH, _MERGED = "batch-", "merged-"
 
 
-class BucketedUpsert:
-    """``foreachBatch`` callback maintaining a keyed state table at ``path``.
+class KeyedState:
+    """``foreachBatch`` callback maintaining the state rows below ``path``.
 
-    ``to_state(batch)`` turns raw rows into state rows (one per key or more);
-    ``merge(states)`` combines state rows into one per key.
+    ``to_state(batch)`` turns raw rows into state rows; ``merge(states)`` combines
+    state rows into one per key.  After every ``merge_every`` batches they are merged.
     """
 
-    def __init__(self, path: str, key: str, to_state: Callable[[DataFrame], DataFrame],
-                 merge: Callable[[DataFrame], DataFrame], buckets: int = 64):
+    def __init__(self, path: str, to_state: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame], DataFrame], merge_every: int = 16):
         self.path = path
-        self.key = key
         self.to_state = to_state
         self.merge = merge
-        self.buckets = buckets
+        self.merge_every = merge_every
 
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int"))
+    def _complete(self, spark: SparkSession) -> dict[str, list[int]]:
+        """The numbers of the completely written folders of each kind, rising."""
+        found: dict[str, list[int]] = {_BATCH: [], _MERGED: []}
+        for name in folder_names(spark, self.path):
+            kind = next((k for k in found if name.startswith(k)), None)
+            if kind and path_exists(spark, f"{self.path}/{name}/_SUCCESS"):
+                found[kind].append(int(name.removeprefix(kind)))
+        return {kind: sorted(numbers) for kind, numbers in found.items()}
 
-    def stored(self, spark: SparkSession) -> DataFrame | None:
-        return spark.read.parquet(self.path) if path_exists(spark, self.path) else None
+    def _parts(self, spark: SparkSession) -> list[str]:
+        """The newest merged folder and the batches after it."""
+        found = self._complete(spark)
+        merged = found[_MERGED][-1:]
+        return [f"{_MERGED}{n}" for n in merged] + [f"{_BATCH}{n}" for n in found[_BATCH] if n > max(merged, default=-1)]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checkpoint_root(spark)
-        incoming = self._bucket(self.merge(self.to_state(batch))).checkpoint(eager=True)
-        # One row per touched bucket: bounded by the bucket count.
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        stored = self.stored(spark)
-        if stored is not None:
-            in_touched = stored.where(F.col(BUCKET).isin(touched))
-            done = {r[BUCKET] for r in in_touched.where(F.col(BATCH) == batch_id)
-                    .select(BUCKET).distinct().collect()}
-            todo = [b for b in touched if b not in done]
-            if not todo:
-                return
-            old = in_touched.where(F.col(BUCKET).isin(todo)).drop(BATCH)
-            new = incoming.where(F.col(BUCKET).isin(todo))
-            combined = old.unionByName(new)
-        else:
-            combined = incoming
-        merged = self._bucket(self.merge(combined.drop(BUCKET))) \
-            .withColumn(BATCH, F.lit(batch_id).cast("long")).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        if batch_id <= max(self._complete(spark)[_MERGED], default=-1):
+            return  # replayed, and merged already
+        self.merge(self.to_state(batch)).write.mode("overwrite").parquet(f"{self.path}/{_BATCH}{batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            self.read(spark).write.mode("overwrite").parquet(f"{self.path}/{_MERGED}{batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET, BATCH)
+        """One state row per key."""
+        return self.merge(reduce(DataFrame.unionByName, (
+            spark.read.parquet(f"{self.path}/{part}") for part in self._parts(spark))))

@@ -5,15 +5,17 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.lineage.events import ColumnEdge, Dataset, tracked_write
 from martlet.operators import current
 from martlet.sources import tables, warehouse
 from martlet.streaming import intake
-from martlet.streaming.upsert import BucketedUpsert
+from martlet.streaming.upsert import KeyedState
 from tests.frames import spark_rows
 
 
@@ -45,8 +47,7 @@ def test_failed_write_keeps_old_table_and_records_fail(spark):
 def test_order_stream_equals_batch_and_restart_adds_nothing(spark, sf_small):
     state = tempfile.mkdtemp(prefix="orders-state-")
     ckpt = tempfile.mkdtemp(prefix="orders-ckpt-")
-    sink = BucketedUpsert(os.path.join(state, "t"), "order_id", intake.order_state,
-                          intake.merge_order_state, buckets=8)
+    sink = KeyedState(os.path.join(state, "t"), intake.order_state, intake.merge_order_state)
     intake.run_stream(spark, sf_small, tables.SHOP_ORDERS, sink, "t", checkpoint=ckpt)
     first = spark_rows(intake.orders_from_state(sink.read(spark)))
     intake.run_stream(spark, sf_small, tables.SHOP_ORDERS, sink, "t", checkpoint=ckpt)
@@ -57,8 +58,7 @@ def test_order_stream_equals_batch_and_restart_adds_nothing(spark, sf_small):
 
 def test_replayed_batch_is_a_no_op(spark, sf_small):
     state = tempfile.mkdtemp(prefix="replay-")
-    sink = BucketedUpsert(os.path.join(state, "t"), "order_id", intake.order_state,
-                          intake.merge_order_state, buckets=4)
+    sink = KeyedState(os.path.join(state, "t"), intake.order_state, intake.merge_order_state)
     orders = tables.shop_orders(spark, sf_small)
     part1 = orders.where(F.col("order_id") % 2 == 0)
     part2 = orders.where(F.col("order_id") % 2 == 1)
@@ -76,3 +76,38 @@ def test_a_second_run_takes_only_new_files_of_a_folder_table(spark, sf_small):
         orders.where(F.col("order_id") % 2 == part).write.mode("append").parquet(f"{root}/shop_orders.parquet")
         got = spark_rows(intake.streaming_order_intake_job(spark, root, state_path=f"{root}/state"))
         assert got == spark_rows(current.orders_current(tables.shop_orders(spark, root)))
+
+
+def test_a_batch_that_was_cut_off_is_replayed_whole(spark, sf_small):
+    state = tempfile.mkdtemp(prefix="cut-off-")
+    orders = tables.shop_orders(spark, sf_small)
+    parts = [orders.where(F.col("order_id") % 7 == part) for part in range(7)]
+
+    def fail(states):
+        return intake.merge_order_state(states).withColumn("deliveries", F.raise_error("stopped").cast("long"))
+
+    for number, part in enumerate(parts):
+        sink = KeyedState(f"{state}/t", intake.order_state, intake.merge_order_state, merge_every=3)
+        with pytest.raises(Exception, match="stopped"):
+            KeyedState(sink.path, intake.order_state, fail, merge_every=3)(part, number)
+        if number:  # what was there before is whole
+            before = reduce(DataFrame.union, parts[:number])
+            assert spark_rows(intake.orders_from_state(sink.read(spark))) == spark_rows(current.orders_current(before))
+        sink(part, number)
+        sink(part, number)
+    assert spark_rows(intake.orders_from_state(sink.read(spark))) == spark_rows(current.orders_current(orders))
+
+
+def test_versions_of_a_table_stay_readable(spark):
+    first = spark.createDataFrame([(1, "007"), (2, "1")], "x int, part string")
+    second = spark.createDataFrame([(3, "a", 0.5)], "x int, part string, y double")
+    bad = second.withColumn("x", F.raise_error("stopped").cast("int"))
+    warehouse.write_table(first, "t_versions", "layer_c", ["part"])
+    reader = spark.table("layer_c.t_versions")
+    warehouse.write_table(second, "t_versions", "layer_c", ["part"])
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.write_table(bad, "t_versions", "layer_c", ["part"])
+    assert [r.asDict() for r in spark.table("layer_c.t_versions").collect()] == [{"x": 3, "y": 0.5, "part": "a"}]
+    assert warehouse.table_versions(spark, "t_versions", "layer_c") == [1, 2]
+    old = warehouse.read_version(spark, "t_versions", 1, "layer_c")
+    assert sorted(map(tuple, old.collect())) == sorted(map(tuple, reader.collect())) == [(1, "007"), (2, "1")]
