@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from martlet.functions import rfm
 from martlet.functions.exprs import line_amount, month_start, sum_or_zero
 from martlet.functions.text import email_domain, email_is_valid, normalize_email, normalize_name
+from martlet.lineage.graph import connected_components
 from martlet.operators.marts import completed_lines
 from martlet.operators.ordering import global_position, ntile_of_position, with_total_count
 from martlet.operators.sales import customer_spend_deciles
+from martlet.session import stored
 
 
 def customer_email_normalize(customers_cur: DataFrame) -> DataFrame:
@@ -33,6 +35,23 @@ def shared_email_customers(normalized: DataFrame) -> DataFrame:
     return per_email.where(F.col("customers") >= 2)
 
 
+def customer_identity_resolution(customers: DataFrame) -> DataFrame:
+    """The person behind each account: accounts that ever shared an email, directly or through others.
+
+    ``customers`` holds all deliveries, old versions included.  Each email links its accounts
+    to the least of them, so one that thousands share gives a link for each, not for each two.
+    """
+    emails = (customers.select("customer_id", normalize_email("email").alias("email"))
+              .where(email_is_valid("email")).distinct())
+    least = emails.groupBy("email").agg(F.min("customer_id").alias("dst"))
+    links = emails.join(least, "email").where("customer_id <> dst").select(F.col("customer_id").alias("src"), "dst").distinct()
+    linked = connected_components(links).select(F.col("node").alias("customer_id"), F.col("label").alias("person"))
+    persons = stored(customers.select("customer_id").distinct().join(linked, "customer_id", "left")
+                     .select("customer_id", F.coalesce("person", "customer_id").alias("person_id")))
+    return persons.join(persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("accounts")), "person_id") \
+        .select("customer_id", "person_id", "accounts")
+
+
 def customer_top_product(orders_cur: DataFrame, lines_dedup: DataFrame) -> DataFrame:
     """Each customer's product with the most completed units (then revenue,
     then least product_id), chosen by one min-of-struct aggregate."""

@@ -9,11 +9,14 @@ duplicates.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.functions.exprs import month_start
+from martlet.functions.exprs import month_start, utc_date
+from martlet.operators.current import orders_current
+from martlet.operators.history import table_changes
 from martlet.plans.inputs import clean_fact
 from martlet.session import checkpoint_root, run_folder
 from martlet.sources import landing, tables, warehouse
@@ -120,3 +123,25 @@ def landing_files_autoload_job(spark: SparkSession, base_dir: str,
     paths = AutoloadPaths(root or run_folder(spark, "autoload", "landing"))
     autoload_run(tables.landing_lines(spark, base_dir), paths)
     return read_manifest(spark, paths)
+
+
+# ---------------------------------------------------------------- table versions
+
+def table_version_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each quarter's refresh of the current orders changed.
+
+    Writes ``dw.orders_by_quarter`` once for each quarter with deliveries, each time from all
+    deliveries so far, then reads every version back and compares it with the one before.
+    """
+    orders = tables.shop_orders(spark, base_dir)
+    quarter = F.trunc(utc_date("ingested_at"), "quarter")
+    quarters = sorted(row[0] for row in orders.select(quarter).distinct().collect())  # bounded by the calendar
+    written, found = [], []
+    for first_day in quarters:
+        warehouse.write_table(orders_current(orders.where(quarter <= F.lit(first_day))), "orders_by_quarter", "dw")
+        written.append(warehouse.table_versions(spark, "orders_by_quarter", "dw")[-1])
+    tables_by_quarter = [warehouse.read_version(spark, "orders_by_quarter", version, "dw") for version in written]
+    for number, (first_day, old, new) in enumerate(zip(quarters, [None, *tables_by_quarter], tables_by_quarter), 1):
+        found.append(table_changes(old, new, "order_id").select(
+            F.lit(number).alias("version"), F.last_day(F.add_months(F.lit(first_day), 2)).alias("last_day"), "*"))
+    return reduce(DataFrame.unionByName, found)

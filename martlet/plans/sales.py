@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martlet.functions import rfm
 from martlet.operators import approx, baskets, churn, predict
 from martlet.operators import customers as cust
-from martlet.operators import marts, quality, sales
+from martlet.operators import marts, order_audit, periods, quality, sales
 from martlet.operators.fact import customer_orders as raw_customer_orders
 from martlet.operators.history import customer_history, daily_revenue_restatement
 from martlet.plans.inputs import clean_fact, customers_current, order_lines_dedup, orders_current
@@ -161,6 +161,42 @@ def signup_to_first_order_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                       clean_fact(spark, base_dir))
 
 
+def customer_identity_resolution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts grouped into persons by the emails that they ever shared."""
+    return cust.customer_identity_resolution(tables.shop_customers(spark, base_dir))
+
+
+def customer_period_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers gained, kept and lost each month, from stored daily sketches.
+
+    The sketches, a row for each day, lie in one folder in partitions of a month; a
+    run replaces only the months that it computes.
+    """
+    path = warehouse.partition_folder(spark, "dm", "daily_customers", "current")
+    days = periods.daily_customers(orders_current(spark, base_dir)).withColumn("month", F.trunc("order_date", "month"))
+    warehouse.overwrite_partitions(days.repartition("month"), path, ["month"])
+    known = tables.shop_orders(spark, base_dir).select("order_date").distinct()
+    return periods.monthly_changes(spark.read.schema(days.schema).parquet(path).join(known, "order_date", "left_semi"))
+
+
+def customer_orders_as_ordered_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean fact with customers' names and emails of the time."""
+    return order_audit.customer_orders_as_ordered(
+        clean_fact(spark, base_dir), customer_history(tables.shop_customers(spark, base_dir)))
+
+
+def order_status_transitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How orders move between statuses, and how fast."""
+    return order_audit.order_status_transitions(tables.shop_orders(spark, base_dir))
+
+
+def order_fact_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that count differently in the raw and the clean fact, and why."""
+    return order_audit.order_fact_reconciliation(
+        _raw_fact(spark, base_dir), clean_fact(spark, base_dir), tables.shop_customers(spark, base_dir),
+        tables.shop_orders(spark, base_dir), tables.shop_order_lines(spark, base_dir))
+
+
 # ---------------------------------------------------------------- RFM views
 
 def _raw_fact(spark: SparkSession, base_dir: str) -> DataFrame:
