@@ -202,15 +202,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     cheap), and then that label's own label; so labels travel ever farther, and
     long chains take few rounds.  It stops when no label changes.
     """
+    def farther(labels: DataFrame) -> DataFrame:
+        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("farther"))
+        return stored(labels.join(jump, "label").withColumn("label", F.col("farther")).drop("farther"))
+
     und = stored(edges.select("src", "dst").unionByName(reverse(edges)).distinct())
-    labels = stored(und.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct())
+    labels = farther(stored(und.groupBy(F.col("src").alias("node")).agg(F.min(F.least("src", "dst")).alias("label"))))
     while True:
         offered = und.join(labels.withColumnRenamed("node", "src"), "src") \
             .select(F.col("dst").alias("node"), "label", F.lit(None).cast("boolean").alias("own"))
-        least = stored(labels.withColumn("own", F.lit(True)).unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old")))
-        jump = least.select(F.col("node").alias("label"), F.col("label").alias("farther"))
-        new = stored(least.join(jump, "label").select("node", F.col("farther").alias("label"), "old"))
+        new = farther(stored(labels.withColumn("own", F.lit(True)).unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old"))))
         labels = new.select("node", "label")
         if new.where(F.col("label") != F.col("old")).isEmpty():
             return labels
