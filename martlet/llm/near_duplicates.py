@@ -231,9 +231,13 @@ def _unjoined(members: DataFrame) -> DataFrame:
 
 
 def _to_leaders(members: DataFrame, texts: DataFrame, threshold: float, leaders: int) -> DataFrame:
-    """(src, dst) labels of texts similar to one of the ``leaders`` of their bucket."""
+    """(src, dst) labels of texts similar to one of the ``leaders`` of their bucket.
+
+    Leaders have the least labels, so that links point straight at the label that
+    their component will get.
+    """
     slot = F.pmod(F.xxhash64("words", F.lit(leaders)), F.lit(leaders))
-    first = (members.groupBy("band", slot.alias("slot")).agg(F.max(F.struct("words", "label")).alias("first"))
+    first = (members.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("label", "words")).alias("first"))
              .select("band", F.col("first.words").alias("leader"), F.col("first.label").alias("leading")))
     pairs = (members.join(first, "band").where(F.col("label") != F.col("leading"))
              .groupBy(F.least("words", "leader").alias("one"), F.greatest("words", "leader").alias("two"))
