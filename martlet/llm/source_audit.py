@@ -27,6 +27,8 @@ SCALE = 1_000_000_000
 PRIOR = 2
 #: Bytes of text that are split at once, and terms whose counts a task holds back.
 BLOCK, HELD = 1 << 20, 1 << 19
+#: Bytes of text whose terms are counted at once.
+SLICE = 4 << 20
 #: Counts that a task compares at once, on average: terms times sources.
 CELLS = 1 << 20
 
@@ -70,24 +72,43 @@ def _terms(texts: pa.Array) -> pa.Table:
     return whole.filter(pc.not_equal(whole["term"], "")).rename_columns(["row", "term", "count"])
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Whole rows of ``batch`` with about ``SLICE`` bytes of text, or one longer text."""
+    ends = np.cumsum(pc.binary_length(batch.column(2)).fill_null(0).to_numpy())
+    row = 0
+    while row < batch.num_rows:
+        stop = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + SLICE, "right")))
+        yield batch.slice(row, stop - row)
+        row = stop
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """One row for each (lang, source, term) of ``tables``."""
+    keys = ["lang", "source", "term"]
+    counted = pa.concat_tables(tables).group_by(keys).aggregate([("count", "sum"), ("docs", "sum")])
+    return counted.rename_columns([*keys, "count", "docs"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of (lang, source, text) rows; ``docs`` are rows that have the term."""
-    keys, held = ["lang", "source", "term"], None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        terms = _terms(batch.column(2))
+    """Partial counts of (lang, source, text) rows; ``docs`` are rows that have the term.
+
+    The memory this takes depends on ``SLICE`` and ``HELD``, not on how much text a batch has.
+    """
+    held, size = [], 0
+    for part in (part for batch in batches for part in _slices(batch)):
+        terms = _terms(part.column(2))
         rows = terms["row"].combine_chunks()
-        counted = pa.table({"lang": batch.column(0).take(rows), "source": batch.column(1).take(rows),
-                            "term": terms["term"], "count": terms["count"], "docs": pa.repeat(1, len(rows))})
-        counted = pa.concat_tables([held, counted]) if held else counted
-        counted = counted.group_by(keys).aggregate([("count", "sum"), ("docs", "sum")])
-        held = counted.rename_columns([*keys, "count", "docs"])
-        if len(held) > HELD:
-            yield from held.to_batches()
-            held = None
+        held.append(_added([pa.table({"lang": part.column(0).take(rows), "source": part.column(1).take(rows),
+                                      "term": terms["term"], "count": terms["count"], "docs": pa.repeat(1, len(rows))})]))
+        size += len(held[-1])
+        if size > 2 * HELD:
+            held = [_added(held)]
+            size = len(held[0])
+        if size > HELD and len(held) == 1:
+            yield from held.pop().to_batches()
+            size = 0
     if held:
-        yield from held.to_batches()
+        yield from _added(held).to_batches()
 
 
 def shares(count: np.ndarray, total: np.ndarray, terms: np.ndarray) -> np.ndarray:

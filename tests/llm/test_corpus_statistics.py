@@ -130,6 +130,26 @@ def test_long_texts_are_cut_between_terms(monkeypatch):
         {(0, "one", 3), (0, "twoé", 1), (0, "three", 1), (2, "one", 1), (3, "x" * 50, 1)}
 
 
+def test_large_batches_are_counted_a_slice_at_a_time(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(source_audit, "SLICE", 100)
+    monkeypatch.setattr(source_audit, "HELD", 20)
+    sizes, terms_of = [], source_audit._terms
+    monkeypatch.setattr(source_audit, "_terms", lambda texts: sizes.append((len(texts), texts.nbytes)) or terms_of(texts))
+    texts = [f"common {'abcdefgh'[i % 8]} {'xyz'[i % 3]} common" for i in range(500)] + ["long " * 90, "", None]
+    batch = pa.record_batch({"lang": ["en"] * 503, "source": [f"s{i % 2}" for i in range(503)], "text": texts})
+    counts, docs = Counter(), Counter()
+    for part in source_audit._count(iter([batch, batch.slice(0, 0), batch.slice(400)])):
+        for r in part.to_pylist():
+            counts[r["source"], r["term"]] += r["count"]
+            docs[r["source"], r["term"]] += r["docs"]
+    rows = list(zip([f"s{i % 2}" for i in range(503)], texts))
+    rows += rows[400:]
+    assert counts == Counter((s, t) for s, text in rows for t in (text or "").split())
+    assert docs == Counter((s, t) for s, text in rows for t in set((text or "").split()))
+    assert max(n for n, _ in sizes) <= 7
+
+
 def test_shares_stay_exact_for_large_counts():
     count, total = 9_000_000_000_000, 9_100_000_000_001
     assert source_audit.shares(np.array([count]), np.array([total]), np.array([5]))[0] == \
