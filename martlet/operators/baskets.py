@@ -92,17 +92,18 @@ def customer_product_sets(orders_cur: DataFrame, lines_dedup: DataFrame,
     return cp.join(sizes, "customer_id")
 
 
-def similar_customers(cp: DataFrame, min_jaccard: float = 0.5, bands: int = 40,
-                      rows_per_band: int = 5) -> DataFrame:
-    """Customer pairs with Jaccard >= ``min_jaccard`` via banded MinHash.
+def candidate_pairs(cp: DataFrame, min_jaccard: float, bands: int, rows_per_band: int) -> tuple[DataFrame, DataFrame]:
+    """Each customer's set ``s`` of products, and the pairs of customers that may be similar.
 
-    Each customer's set gets ``bands x rows_per_band`` min-hashes (one per
-    seed); customers agreeing on every min-hash of some band become candidate
-    pairs, and each candidate's Jaccard is then computed exactly.  A pair with
-    Jaccard j is a candidate with probability 1 - (1 - j^r)^b (about 0.96 at
-    j = 0.6 and 0.0004 at j = 0.1 with the defaults).
+    Pairs that meet in a band by chance grow with the square of the customers.  So each
+    customer carries its set's size and a 64-bit map of its products: two sets differ
+    in at least as many products as their sizes or maps do, and pairs that differ in
+    too many are left out while joining, before any are held, shuffled or given sets.
     """
-    sets = cp.groupBy("customer_id").agg(F.collect_set("product_id").alias("s"))
+    one = F.lit(1).cast("long")
+    bit = F.call_function("shiftleft", one, F.pmod(F.xxhash64("product_id"), F.lit(64)).cast("int"))
+    sets = cp.where(F.col("product_id").isNotNull()).groupBy("customer_id").agg(
+        F.collect_set("product_id").alias("s"), F.bit_or(bit).alias("bits"))
 
     def signature(band: Column) -> Column:
         """The least hash of the set under each of the band's seeds."""
@@ -110,12 +111,32 @@ def similar_customers(cp: DataFrame, min_jaccard: float = 0.5, bands: int = 40,
         return F.xxhash64(band, F.transform(
             seeds, lambda seed: F.array_min(F.transform("s", lambda product: F.xxhash64(product, seed)))))
 
-    band = sets.select("customer_id", F.explode(F.transform(
+    band = sets.select("customer_id", F.size("s").alias("size"), "bits", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)), signature)).alias("sig"))
-    a = band.select(F.col("customer_id").alias("customer_a"), "sig")
-    b = band.select(F.col("customer_id").alias("customer_b"), "sig")
-    cand = a.join(b, "sig").where(F.col("customer_a") < F.col("customer_b")) \
+    a = band.select(F.col("customer_id").alias("customer_a"), F.col("size").alias("size_a"),
+                    F.col("bits").alias("bits_a"), "sig")
+    b = band.select(F.col("customer_id").alias("customer_b"), F.col("size").alias("size_b"),
+                    F.col("bits").alias("bits_b"), "sig")
+    differ = F.greatest(F.abs(F.col("size_a") - F.col("size_b")),
+                        F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))))
+    # Sets that differ in d of m products in all, each set's counted, have a Jaccard of (m - d) / (m + d).
+    may_pass = (1 + min_jaccard) * differ <= (1 - min_jaccard) * (F.col("size_a") + F.col("size_b")) + 1e-6
+    cand = a.join(b, "sig").where((F.col("customer_a") < F.col("customer_b")) & may_pass) \
         .select("customer_a", "customer_b").distinct()
+    return sets, cand
+
+
+def similar_customers(cp: DataFrame, min_jaccard: float = 0.5, bands: int = 40,
+                      rows_per_band: int = 5) -> DataFrame:
+    """Customer pairs with Jaccard >= ``min_jaccard`` via banded MinHash.
+
+    Each customer's set gets ``bands x rows_per_band`` min-hashes (one per
+    seed); customers agreeing on every min-hash of some band become candidate
+    pairs, and each candidate's Jaccard is then computed exactly.  A pair with
+    Jaccard j is a candidate with probability 1 - (1 - j^r)^b (about 0.96 at
+    j = 0.6 and 0.0004 at j = 0.1 with the defaults).
+    """
+    sets, cand = candidate_pairs(cp, min_jaccard, bands, rows_per_band)
     sa = sets.select(F.col("customer_id").alias("customer_a"), F.col("s").alias("sa"))
     sb = sets.select(F.col("customer_id").alias("customer_b"), F.col("s").alias("sb"))
     scored = cand.join(sa, "customer_a").join(sb, "customer_b").select(

@@ -57,3 +57,13 @@ def test_similar_customers_are_exact_and_above_threshold(spark, sf_medium):
              if len(sets[x] & sets[y]) / len(sets[x] | sets[y]) >= 0.6}
     found = {(p.customer_a, p.customer_b) for p in pairs}
     assert len(brute & found) >= 0.9 * len(brute)
+
+
+def test_customers_who_share_a_popular_product_are_no_candidates(spark):
+    own = [(c, f"c{c}-{i}") for c in range(60) for i in range(3)]
+    twins = [(c + 100, f"c{c}-{i}") for c in range(5) for i in range(3)]
+    bought = own + twins + [(c, "popular") for c in {c for c, _ in own + twins}]
+    cp = spark.createDataFrame(bought, "customer_id long, product_id string")
+    found = {tuple(r) for r in baskets.candidate_pairs(cp, 0.5, bands=40, rows_per_band=1)[1].collect()}
+    assert {(c, c + 100) for c in range(5)} <= found and len(found) < 200  # of 2,080 pairs that share a product
+    assert {tuple(r) for r in baskets.similar_customers(cp).collect()} == {(c, c + 100, 1.0) for c in range(5)}
