run_events_compact: gather events by date before writing

Symptom: compacting 252,755 run events over 1,094 dates took 127 CPU seconds, most of them spent on opening and closing small files.
Evidence: after removing repeats by event id, each of the 12 tasks held rows of every date and wrote a file for each; writing took 54 CPU seconds and reading the table back 58. The number of files grew with tasks times dates.
Fix: rebalance the compacted rows by event_date before the partitioned write. A date with very many rows is still split over several tasks.
Effect: at 1 GB of input CPU 1355 -> 659 s, shuffle 1.50 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.36 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 612 -> 612 MB; at 6 GB of input CPU 7634 -> 2070 s, shuffle 9.03 -> 17.58 GB, spill 7.77 -> 7.38 GB, read 7.12 -> 2.17 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 1829 -> 1829 MB; with hot keys, at 1 GB of input CPU 1412 -> 590 s, shuffle 1.49 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.36 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 612 -> 612 MB.

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.lineage import graph, parse, provenance, runs
 from martlet.sources import tables, warehouse
@@ -42,10 +43,14 @@ def row_count_anomalies_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_events_compact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run events without repeats, stored as lineage.run_events_compact
-    partitioned by event date (swapped in once complete)."""
+    partitioned by event date (swapped in once complete).
+
+    Rows are gathered by date before the write.  Otherwise every task holds some rows of
+    each date, and writes a small file for each.
+    """
     compacted = runs.compact_events(_events(spark, base_dir))
-    name = warehouse.write_table(compacted, "run_events_compact", "lineage",
-                                 partition_by=["event_date"])
+    name = warehouse.write_table(compacted.hint("rebalance", F.col("event_date")), "run_events_compact",
+                                 "lineage", partition_by=["event_date"])
     return spark.table(name).select(*compacted.columns)
 
 

@@ -148,3 +148,24 @@ def test_components_of_a_long_chain(spark):
     chain = spark.range(40).selectExpr("id AS src", "id + 1 AS dst").union(spark.sql("SELECT 90L, 91L"))
     assert {r.node: r.label for r in connected_components(chain).collect()} == \
         {i: 0 for i in range(41)} | {90: 90, 91: 90}
+
+
+def test_compacted_events_have_one_file_a_day(spark, tmp_path):
+    from martlet.plans.lineage import run_events_compact_job
+
+    at = lambda i: t(0) + dt.timedelta(days=i % 5, minutes=i)
+    rows = [(f"e{i}", f"r{i}", "START", at(i), "jobs", "j", [ds("a")], [], [], None) for i in range(200)]
+    later = [(*row[:3], row[3] + dt.timedelta(days=1), *row[4:]) for row in rows[:9]]
+    undated = [("e-undated", "r", "START", None, "jobs", "j", [], [], [], None), (None, "r", "FAIL", at(3), "jobs", "j", [], [], [], 7)]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EVENT_SCHEMA)
+    spark.createDataFrame(later + rows + rows[:50] + undated * 2, schema).write.parquet(f"{tmp_path}/run_events.parquet")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # as with many rows, where the tasks of a shuffle stay apart
+    try:
+        compacted = run_events_compact_job(spark, str(tmp_path))
+    finally:
+        spark.conf.set(merging, "true")
+    found = compacted.selectExpr("event_id", "date_diff(event_date, DATE '2025-01-01') AS day", "row_count").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(f"e{i}", i % 5, None) for i in range(200)] + [("e-undated", None, None), (None, 3, 7)], key=str)
+    assert len(compacted.inputFiles()) == 6
