table_version_changes: merge deliveries once for all versions

Symptom: writing and comparing 15 quarterly versions of 1.1 million orders read 25.7 million rows.
Evidence: the deliveries were scanned once to find the quarters and again for each version, and every version sorted, merged and shuffled all deliveries so far anew.
Fix: merge deliveries once into the state of each order at the end of each quarter in which it was delivered, kept by quarter. A version is then a filter over these rows, without a shuffle, and skips later quarters.
Effect: at 1 GB of input CPU 1150 -> 951 s, shuffle 4.47 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.10 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 4058 -> 3161 s, shuffle 26.70 -> 20.84 GB, spill 0.00 -> 0.00 GB, read 26.56 -> 18.80 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1205 -> 1007 s, shuffle 4.43 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 3.05 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.exprs import MICROS_PER_DAY, date_midnight_micros, line_amount, status_clean
-from martlet.operators.current import order_lines_dedup
+from martlet.functions.exprs import MICROS_PER_DAY, date_midnight_micros, line_amount, status_clean, utc_date
+from martlet.operators.current import order_lines_dedup, orders_current
 
 CUSTOMER_VALUES = ["customer_name", "email", "signup_date"]
 
@@ -68,6 +68,19 @@ def daily_revenue_restatement(orders: DataFrame, lines: DataFrame,
                 ("reported_orders", "long"), ("reported_revenue", "double"), ("final_orders", "long"), ("final_revenue", "double")))))
 
 
+def orders_by_quarter(orders: DataFrame) -> DataFrame:
+    """Each order as ``orders_current`` has it at the end of every quarter (UTC) in which it was delivered.
+
+    ``since`` is the first day of that quarter, and ``until`` that of the order's next one, null
+    for its last.  The current orders at the end of any quarter are the rows that span it.
+    """
+    quarter = F.trunc(utc_date("ingested_at"), "quarter").alias("since")
+    ends = orders_current(orders.withColumn("order_id", F.struct("order_id", quarter)))
+    by_time = Window.partitionBy("order_id").orderBy("since")
+    return (ends.select("order_id.*", *ends.columns[1:])
+            .withColumns({"deliveries": F.sum("deliveries").over(by_time), "until": F.lead("since").over(by_time)}))
+
+
 def table_changes(old: DataFrame | None, new: DataFrame, key: str) -> DataFrame:
     """One row: how many rows ``new`` has, and how many it adds, changes and removes against ``old``.
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from martlet.operators import current, customers, history, order_audit, periods
 from martlet.operators.fact import customer_orders, customer_orders_clean
 from martlet.plans import incremental, sales
+from martlet.sources import warehouse
+from tests.frames import spark_rows
 
 D = dt.date
 CUSTOMERS = "customer_id long, customer_name string, email string, signup_date date, ingested_at timestamp"
@@ -92,6 +96,27 @@ def test_quarterly_versions_add_up(spark, sf_small):
     assert total == current.orders_current(spark.read.parquet(f"{sf_small}/shop_orders.parquet")).count()
 
 
+def test_a_version_holds_the_orders_known_by_then(spark, tmp_path):
+    then = lambda year, month, day=1: dt.datetime(year, month, day, tzinfo=dt.timezone.utc)
+    rows = [(1, 7, D(2024, 12, 30), " Pending", then(2024, 12, 31)), (1, 7, D(2024, 12, 30), "completed", then(2025, 1, 1)),
+            (2, None, None, None, then(2024, 11, 1)), (2, 8, None, None, then(2025, 8, 1)), (2, 8, None, "a", then(2025, 8, 1)),
+            (None, 9, D(2025, 1, 2), "b", then(2025, 2, 1)), (None, 9, D(2025, 1, 2), "c", then(2025, 9, 30)), (3, 1, None, "", then(2025, 9, 1))]
+    orders = spark.createDataFrame(rows + rows[:4], ORDERS)
+    orders.write.parquet(f"{tmp_path}/shop_orders.parquet")
+    ends = [then(2025, 1), then(2025, 4), then(2025, 10)]
+    parts = history.orders_by_quarter(orders)
+    for end in ends:
+        spans = (F.col("since") < F.lit(end.date())) & F.coalesce(F.col("until") >= F.lit(end.date()), F.lit(True))
+        assert spark_rows(parts.where(spans).drop("since", "until")) == spark_rows(current.orders_current(orders.where(F.col("ingested_at") < end)))
+    found = sorted(map(tuple, incremental.table_version_changes_job(spark, str(tmp_path)).collect()))
+    assert found == [(1, D(2024, 12, 31), 2, 2, 0, 0), (2, D(2025, 3, 31), 3, 1, 1, 0), (3, D(2025, 9, 30), 4, 1, 2, 0)]
+    versions = warehouse.table_versions(spark, "orders_by_quarter", "dw")[-3:]
+    for version, end in zip(versions, ends):
+        expected = current.orders_current(orders.where(F.col("ingested_at") < end))
+        stored = warehouse.read_version(spark, "orders_by_quarter", version, "dw")
+        assert stored.dtypes == expected.dtypes and spark_rows(stored) == spark_rows(expected)
+
+
 def test_changes_between_two_tables(spark):
     old = spark.createDataFrame([(1, "a"), (2, None), (3, "c"), (4, None)], "id long, v string")
     new = spark.createDataFrame([(1, "a"), (2, None), (3, None), (5, "e")], "id long, v string")
