lineage_event_stream: parse each payload once

Symptom: storing 81,607 raw events as a stream took 55 CPU seconds for 6 MB of input, nearly all of it in the payload checks.
Evidence: a filter on parsed events copied the whole validity check below the projection, and each check on an array parsed the payload again; the plan of a filtered result held 66 parse calls. Value types were read by printing the schema of each element and field.
Fix: parse a payload and take out its values once for each row, in columns that filters don't pass. Text is told from other JSON types by the cast itself, for the whole event at once.
Effect: at 1 GB of input CPU 1066 -> 542 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 64 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5008 -> 1981 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 184 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1121 -> 480 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 60 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -25,6 +25,8 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # ISO-8601 date-time with a 'Z' or numeric offset; up to microseconds.
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 _TIME_PATTERNS = tuple(f"yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]{zone}" for zone in ("XXX", "XX", "X"))
+EVENT = ("struct<run_id:string,event_type:string,event_time:string,job_namespace:string,job_name:string,"
+         f"inputs:{DATASET_ARRAY},outputs:{DATASET_ARRAY},column_map:{COLUMN_MAP_ARRAY}>")
 COLUMN_ENDS = ("src_namespace", "src_dataset", "src_column", "dst_namespace", "dst_dataset", "dst_column")
 # A key that follows the payload when it is checked for trailing text.
 _AFTER = "after the payload"
@@ -33,54 +35,60 @@ PARSED_COLUMNS = ["run_id", "event_type", "event_time", "job_namespace", "job_na
                   "inputs", "outputs", "column_map", "row_count"]
 
 
-def _kind(v: Column, path: str) -> Column:
-    """JSON type name of the value at ``path`` (null when absent)."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
-
-def _is_string(v: Column, path: str) -> Column:
-    return F.coalesce(_kind(v, path) == "STRING", F.lit(False))
-
-
 def _instant(text: Column) -> Column:
     parsed = [F.try_to_timestamp(text, F.lit(p)) for p in _TIME_PATTERNS]
     return F.when(text.rlike(_ISO_INSTANT), F.coalesce(*parsed))
 
 
-def _whole(payload: Column) -> Column:
-    """Whether nothing but blanks follows the payload's first JSON value.
+def _delivery(payload: Column) -> Column:
+    """The payload parsed as the first of two values in a larger object.
 
-    The parser stops after one value.  Inside a larger object, text that follows
-    it breaks the object or hides the next key.
+    The parser stops after one value.  Inside the larger object, text that follows
+    the payload breaks the object, hides its last key or adds another.
     """
-    around = F.concat(F.lit('{"payload": '), payload, F.lit(f', "{_AFTER}": 1}}'))
-    return F.coalesce(F.variant_get(F.try_parse_json(around), f"$['{_AFTER}']", "int") == 1, F.lit(False)) \
-        & F.coalesce(F.size(F.json_object_keys(around)) == 2, F.lit(False))
+    return F.try_parse_json(F.concat(F.lit('{"payload": '), payload, F.lit(f', "{_AFTER}": 1}}')))
+
+
+def _whole(delivery: Column) -> Column:
+    """Whether nothing but blanks follows the payload's first JSON value."""
+    values = F.try_variant_get(delivery, "$", "map<string,int>")
+    return (F.size(values) == 2) & (values[_AFTER] == 1)
 
 
-def _all_strings(v: Column, names: Sequence[str]) -> Column:
-    """Whether ``v`` is an object in which all of ``names`` are strings."""
-    return reduce(Column.__and__, (_is_string(v, f"$.{name}") for name in names))
+def _texts(delivery: Column) -> Column:
+    """The payload as an ``EVENT`` in which all that isn't text is null.
+
+    Numbers, objects and the like would turn into text, but none of them casts to binary.
+    """
+    return F.try_variant_get(delivery, "$.payload", EVENT.replace("string", "binary")).cast(EVENT)
 
 
-def _each(v: Column, path: str, right: Callable[[Column], Column]) -> Column:
-    """Whether there is an array at ``path`` whose elements are all ``right``, each judged by itself."""
-    elements = F.try_variant_get(v, path, "array<variant>")
-    return F.coalesce(_kind(v, path).startswith("ARRAY") & F.forall(elements, right), F.lit(False))
+def _filled(v: Column, names: Sequence[str]) -> Column:
+    """Whether none of the fields ``names`` of ``v`` is null."""
+    return reduce(Column.__and__, (v[name].isNotNull() for name in names))
 
 
 def _is_dataset(v: Column) -> Column:
-    return _all_strings(v, ("namespace", "name")) & _each(v, "$.fields", lambda f: _all_strings(f, ("name", "type")))
+    return _filled(v, ("namespace", "name", "fields")) & F.forall(v["fields"], lambda f: _filled(f, ("name", "type")))
 
 
-def _array(v: Column, path: str, type_name: str, right: Callable[[Column], Column]) -> tuple[Column, Column]:
+def _array(delivery: Column, event: Column, name: str, right: Callable[[Column], Column]) -> tuple[Column, Column]:
     """(value, ok): absent means empty; otherwise it must be an array of ``right`` elements.
 
-    Keys that ``type_name`` lacks are ignored.
+    Keys that ``EVENT`` lacks are ignored.
+    """
+    value = event[name]
+    absent = value.isNull() & F.variant_get(delivery, f"$.payload.{name}", "variant").isNull()
+    return F.when(absent, F.array()).otherwise(value), absent | F.coalesce(F.forall(value, right), F.lit(False))
+
+
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``rows`` with ``value`` as column ``name``, computed once for each row.
+
+    Spark would compute a plain column again for each check that uses it, as soon as the result is
+    filtered.  It doesn't move filters below an explode.
     """
-    absent = F.variant_get(v, path, "variant").isNull()
-    value = F.when(absent, F.array().cast(type_name)).otherwise(F.try_variant_get(v, path, type_name))
-    return value, absent | _each(v, path, right)
+    return rows.select("*", F.explode_outer(F.array(value)).alias(name))
 
 
 def parse_events(feed: DataFrame, payload: str = "payload") -> DataFrame:
@@ -88,36 +96,30 @@ def parse_events(feed: DataFrame, payload: str = "payload") -> DataFrame:
 
     Keeps every other column of ``feed``.
     """
-    v = F.try_parse_json(F.col(payload))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    time_text = F.variant_get(v, "$.event_time", "string")
-    event_time = _instant(time_text)
-    inputs, inputs_ok = _array(v, "$.inputs", DATASET_ARRAY, _is_dataset)
-    outputs, outputs_ok = _array(v, "$.outputs", DATASET_ARRAY, _is_dataset)
-    column_map, map_ok = _array(v, "$.column_map", COLUMN_MAP_ARRAY,
-                                lambda edge: _all_strings(edge, COLUMN_ENDS))
-    rc_kind = _kind(v, "$.row_count")
+    others = feed.columns
+    delivery, event = F.col("_delivery"), F.col("_event")
+    feed = _with_once(_with_once(feed, "_delivery", _delivery(F.col(payload))), "_event", _texts(delivery))
+    event_time = _instant(event["event_time"])
+    inputs, inputs_ok = _array(delivery, event, "inputs", _is_dataset)
+    outputs, outputs_ok = _array(delivery, event, "outputs", _is_dataset)
+    column_map, map_ok = _array(delivery, event, "column_map", lambda edge: _filled(edge, COLUMN_ENDS))
+    rc_kind = F.schema_of_variant(F.variant_get(delivery, "$.payload.row_count", "variant"))
     rc_ok = rc_kind.isNull() | (rc_kind == "VOID") | rc_kind.isin(*INTEGER_TYPES)
-    event_type = F.variant_get(v, "$.event_type", "string")
-    valid = (v.isNotNull() & is_object & _whole(F.col(payload))
-             & _is_string(v, "$.run_id") & _is_string(v, "$.job_namespace")
-             & _is_string(v, "$.job_name")
-             & _is_string(v, "$.event_type") & event_type.isin(*EVENT_TYPES)
-             & _is_string(v, "$.event_time") & event_time.isNotNull()
-             & inputs_ok & outputs_ok & map_ok & F.coalesce(rc_ok, F.lit(False)))
+    valid = (_whole(delivery) & _filled(event, ("run_id", "job_namespace", "job_name"))
+             & event["event_type"].isin(*EVENT_TYPES) & event_time.isNotNull()
+             & inputs_ok & outputs_ok & map_ok & rc_ok)
     parsed = {
-        "run_id": F.variant_get(v, "$.run_id", "string"),
-        "event_type": event_type,
+        "run_id": event["run_id"],
+        "event_type": event["event_type"],
         "event_time": event_time,
-        "job_namespace": F.variant_get(v, "$.job_namespace", "string"),
-        "job_name": F.variant_get(v, "$.job_name", "string"),
+        "job_namespace": event["job_namespace"],
+        "job_name": event["job_name"],
         "inputs": inputs,
         "outputs": outputs,
         "column_map": column_map,
         "row_count": F.when(rc_kind.isin(*INTEGER_TYPES),
-                            F.try_variant_get(v, "$.row_count", "bigint")),
+                            F.try_variant_get(delivery, "$.payload.row_count", "bigint")),
     }
-    others = [c for c in feed.columns]
     with_flag = feed.select(*others, F.coalesce(valid, F.lit(False)).alias("_valid"),
                             *[expr.alias(f"_p_{name}") for name, expr in parsed.items()])
     return with_flag.select(

@@ -142,6 +142,26 @@ def test_each_element_of_a_delivery_is_judged_by_itself(spark):
     assert [tuple(f) for f in got[1].outputs[0].fields] == [("c", "int")] * 2 and len(got[2].column_map) == 2
 
 
+def test_each_delivery_is_parsed_once_and_only_text_counts_as_text(spark):
+    import json
+
+    from martlet.lineage.parse import parse_events
+
+    # Deliveries made up for this test.
+    event = {"run_id": "r", "event_type": "START", "event_time": "2025-01-01T00:00:00Z", "job_namespace": "n", "job_name": "j"}
+    field = {"name": "c", "type": "int"}
+    others = (1, 1.5, 1e300, True, None, {}, [])
+    wrong = [json.dumps(event | {key: other}) for key in event for other in others] \
+        + [json.dumps(event | {"inputs": [{"namespace": "n", "name": "a", "fields": [field | {"type": other}]}]}) for other in others] \
+        + [json.dumps(event) + rest for rest in (', "x": 1', ', "payload": 1', "}")]
+    right = [json.dumps(event | {"row_count": count, "column_map": []}) for count in (5, None)]
+    feed = spark.createDataFrame([(i, p) for i, p in enumerate([*right, None, *wrong])], "feed_seq long, payload string")
+    valid = parse_events(feed).where("corrupt_record IS NULL")
+    assert valid._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+    found = {r.feed_seq: (r.run_id, r.row_count, r.inputs) for r in valid.collect()}
+    assert found == {0: ("r", 5, []), 1: ("r", None, []), 2: (None, None, None)}
+
+
 def test_components_of_a_long_chain(spark):
     from martlet.lineage.graph import connected_components
 
